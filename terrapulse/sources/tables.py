@@ -30,9 +30,11 @@ def shared_dir(spark: SparkSession) -> str:
     a cluster.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
     if configured:
+        if not current:
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
@@ -41,6 +43,16 @@ def shared_dir(spark: SparkSession) -> str:
     return chosen
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materializes ``df`` in the shared checkpoint folder and returns it.
+
+    Later stages then restart from stored data instead of recomputing the whole
+    plan, also after an executor is lost.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     """A fresh output folder for one run of ``job``.
 
