@@ -14,6 +14,8 @@ from html.parser import HTMLParser
 
 import pandas as pd
 
+from terrapulse.functions import ship_with_tasks
+
 # Elements that never have content.
 VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
@@ -196,3 +198,6 @@ def name_list_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
         yield pd.DataFrame({"page_id": pd.Series(out_page, dtype="int64"),
                             "row_ord": pd.Series(out_ord, dtype="int32"),
                             "name": pd.Series(out_name, dtype="object")})
+
+
+ship_with_tasks(__name__)

@@ -17,16 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from pyspark import cloudpickle
-
-from terrapulse.functions import html as html_rows
 from terrapulse.functions.html import name_list_batches, table_rows_batches
 from terrapulse.sources.json_docs import GAZETTEER_LISTS
 
-# The page reader runs in Python workers. Pickling its module by value ships
-# the code with each task, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(html_rows)
-
 TABLE_ROWS_SCHEMA = StructType(
     [
         StructField("page_id", LongType(), False),

@@ -14,6 +14,8 @@ from terrapulse.operators import activity as act
 from terrapulse.operators import trends as tr
 from terrapulse.operators.periods import CALENDAR_END, CALENDAR_START, quarter_number
 from terrapulse.plans.inputs import SiteTables
+from terrapulse.plans.mapping import build_mappings
+from terrapulse.sources.tables import cut_lineage
 from terrapulse.plans.reports import DENSE_REPORT_SQL, SPARSE_REPORT_SQL
 
 # Reference SQL: DuckDB's regr_slope gives NaN for a one-point series where
@@ -118,3 +120,14 @@ def relative_growth_ranking(spark: SparkSession, data_dir: str, k: int = 10) ->
     rel = fits.withColumn("relative_slope", F.col("slope") / F.col("mean"))
     top = tr.top_growth(rel, k, value="relative_slope")
     return top.select("kind", "rank", "country", "relative_slope", "slope", "mean")
+
+
+def growth_from_raw_sources(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """End to end: mappings built from pages, cities and aliases, then the dense report and ranking.
+
+    The built table has one country per location, and its distinct countries
+    form the calendar's country list.
+    """
+    t = SiteTables(spark, data_dir)
+    mappings = cut_lineage(build_mappings(t))
+    return fastest_growing(act.dense_report(t.users(), t.posts(), t.comments(), mappings), k)
