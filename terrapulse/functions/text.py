@@ -6,6 +6,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 from terrapulse.functions import ship_with_tasks
 
@@ -17,7 +18,7 @@ def normalize_text(text: str | None) -> str | None:
     return " ".join(unicodedata.normalize("NFKC", text).casefold().split())
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def normalize_location(texts: pd.Series) -> pd.Series:
     """Vectorized ``normalize_text`` over an Arrow batch."""
     return texts.map(normalize_text)

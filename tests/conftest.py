@@ -2,22 +2,12 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import math
 import os
 import tempfile
-from collections import Counter
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = [
-    "site_users", "site_posts", "site_comments", "dump_records", "location_mappings",
-    "geo_pages", "world_cities", "name_fixes", "location_aliases",
-]
-
-
 def data_root() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
@@ -60,36 +50,3 @@ def odd_dir() -> str:
     if not os.path.isdir(path):
         pytest.skip("no odd tables")
     return path
-
-
-def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    return v
-
-
-def rows_of(df) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in df.collect())
-
-
-def sql_rows(con, sql: str) -> Counter:
-    return Counter(tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall())
-
-
-def assert_same_bag(got: Counter, want: Counter):
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, f"missing {list(missing.items())[:5]} extra {list(extra.items())[:5]}"
