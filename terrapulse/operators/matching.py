@@ -24,11 +24,14 @@ from pyspark.sql import functions as F
 KEY_LENGTH = 3
 
 
+def with_lowered(locations: DataFrame) -> DataFrame:
+    """Non-NULL locations with their lower-cased text (full Unicode rules)."""
+    return locations.where(F.col("location").isNotNull()).select("location", F.lower("location").alias("lowered"))
+
+
 def lowered_locations(locations: DataFrame) -> DataFrame:
-    """Distinct non-NULL locations with their lower-cased text (full Unicode rules)."""
-    return locations.select("location").where(F.col("location").isNotNull()).distinct().withColumn(
-        "lowered", F.lower("location")
-    )
+    """Distinct non-NULL locations with their lower-cased text."""
+    return with_lowered(locations.select("location").distinct())
 
 
 def _key_lengths(tokens: DataFrame, key_length: int) -> list[int]:
@@ -44,19 +47,21 @@ def substrings_of_length(column: str, k: int) -> F.Column:
     return F.transform(starts, lambda i: F.substring(F.col(column), i, F.lit(k)))
 
 
-def candidates(locations: DataFrame, tokens: DataFrame, key_length: int = KEY_LENGTH) -> DataFrame:
-    """All (location, country, country_ord, tier, token) with token occurring in the location."""
+def candidates(lowered: DataFrame, tokens: DataFrame, key_length: int = KEY_LENGTH) -> DataFrame:
+    """All (location, country, country_ord, tier, token) with the token occurring in the location.
+
+    ``lowered`` holds distinct (location, lowered) rows.
+    """
     toks = tokens.where(F.length("token") > 0).select(
         "country", "country_ord", "tier", "token",
         F.substring("token", 1, key_length).alias("key"),
     )
     lengths = _key_lengths(toks, key_length)
     if not lengths:
-        return locations.select("location").where(F.lit(False)).select(
+        return lowered.select("location").where(F.lit(False)).select(
             "location", F.lit(None).cast("string").alias("country"), F.lit(None).cast("long").alias("country_ord"),
             F.lit(None).cast("int").alias("tier"), F.lit(None).cast("string").alias("token"),
         )
-    lowered = lowered_locations(locations)
     grams = F.array_distinct(F.flatten(F.array(*[substrings_of_length("lowered", k) for k in lengths])))
     keyed = lowered.select("location", "lowered", F.explode(grams).alias("key")).where(F.length("key") > 0)
     joined = keyed.join(toks, "key")
@@ -74,11 +79,21 @@ def pick_winners(cands: DataFrame) -> DataFrame:
     )
 
 
+def resolve_locations(distinct: DataFrame, tokens: DataFrame, key_length: int = KEY_LENGTH) -> DataFrame:
+    """Adds the winning (country, tier, token) to rows with unique non-NULL ``location``.
+
+    Extra columns of ``distinct`` (a member count, say) are kept. Rows and
+    winners are both grouped by location, so the final join needs no new
+    exchange of the location rows.
+    """
+    winners = pick_winners(candidates(with_lowered(distinct), tokens, key_length))
+    return distinct.join(winners, "location", "left")
+
+
 def match_locations(locations: DataFrame, tokens: DataFrame, key_length: int = KEY_LENGTH) -> DataFrame:
     """Every distinct non-NULL location with its winning (country, tier, token), NULL when none matches."""
-    winners = pick_winners(candidates(locations, tokens, key_length))
     distinct = locations.select("location").where(F.col("location").isNotNull()).distinct()
-    return distinct.join(winners, "location", "left")
+    return resolve_locations(distinct, tokens, key_length)
 
 
 def match_locations_direct(locations: DataFrame, tokens: DataFrame) -> DataFrame:

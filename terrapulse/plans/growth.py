@@ -131,3 +131,36 @@ def growth_from_raw_sources(spark: SparkSession, data_dir: str, k: int = 10) ->
     t = SiteTables(spark, data_dir)
     mappings = cut_lineage(build_mappings(t))
     return fastest_growing(act.dense_report(t.users(), t.posts(), t.comments(), mappings), k)
+
+
+GROWTH_QUALITY_SQL = f"""
+SELECT kind, country, COUNT(*) AS points, regr_slope(count, x) AS slope, regr_r2(count, x) AS r2,
+       sqrt(greatest(regr_syy(count, x) - regr_slope(count, x) * regr_sxy(count, x), 0) / (COUNT(*) - 2)) AS residual_sd
+FROM (SELECT *, (year * 4 + quarter - 1) - (2008 * 4 + 2) AS x FROM ({DENSE_REPORT_SQL}))
+GROUP BY kind, country
+"""
+
+
+def fit_quality(dense: DataFrame) -> DataFrame:
+    """Per (kind, country): slope, R² and the residual standard deviation of the dense trend line.
+
+    R² is NULL for an all-zero series (nothing to explain).
+    """
+    d = tr.calendar_position(dense)
+    x, y = F.col("x").cast("double"), F.col("count").cast("double")
+    fits = d.groupBy("kind", "country").agg(
+        F.count(F.lit(1)).alias("points"),
+        F.regr_slope(y, x).alias("slope"),
+        F.regr_r2(y, x).alias("r2"),
+        F.regr_syy(y, x).alias("_syy"),
+        F.regr_sxy(y, x).alias("_sxy"),
+    )
+    sse = F.greatest(F.col("_syy") - F.col("slope") * F.col("_sxy"), F.lit(0.0))
+    return fits.select(
+        "kind", "country", "points", "slope", "r2", F.sqrt(sse / (F.col("points") - 2)).alias("residual_sd")
+    )
+
+
+def growth_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well a straight line describes each country's dense quarterly counts."""
+    return fit_quality(_dense(spark, data_dir))

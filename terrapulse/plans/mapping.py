@@ -128,8 +128,7 @@ def all_tokens(t: SiteTables) -> DataFrame:
 def _location_matches(t: SiteTables, users: DataFrame | None = None) -> DataFrame:
     users = users if users is not None else t.users()
     counts = users.where(F.col("location").isNotNull()).groupBy("location").agg(F.count(F.lit(1)).alias("users_count"))
-    matched = mt.match_locations(counts.select("location"), all_tokens(t))
-    return counts.join(matched, "location").select("location", "users_count", "country", "tier", "token")
+    return mt.resolve_locations(counts, all_tokens(t)).select("location", "users_count", "country", "tier", "token")
 
 
 def location_matches(spark: SparkSession, data_dir: str) -> DataFrame:

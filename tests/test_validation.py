@@ -15,21 +15,21 @@ SEP = "\x01"
 
 
 def _user(uid: str, location: str = "Oslo", width: int = 14) -> str:
-    f = [""] * width
+    f = [""] * max(width, 14)
     f[0], f[6] = uid, location
-    return SEP.join(f)
+    return SEP.join(f[:width])
 
 
 def _post(pid: str, owner: str, ptype: str = "1", date: str = "2020-01-02T03:04:05.678", width: int = 21) -> str:
-    f = [""] * width
+    f = [""] * max(width, 21)
     f[0], f[1], f[4], f[8] = pid, ptype, date, owner
-    return SEP.join(f)
+    return SEP.join(f[:width])
 
 
 def _comment(cid: str, user: str, date: str = "2020-01-02T03:04:05.678", width: int = 6) -> str:
-    f = [""] * width
+    f = [""] * max(width, 6)
     f[0], f[3], f[5] = cid, date, user
-    return SEP.join(f)
+    return SEP.join(f[:width])
 
 
 def test_strict_long(spark):
