@@ -94,8 +94,11 @@ def five_cell_rows(cleaned: DataFrame) -> DataFrame:
 
 
 def canonicalize(df: DataFrame, column: str, fixes: DataFrame, out: str) -> DataFrame:
-    """Adds ``out``: the fixed spelling of ``column`` where ``fixes`` (name, fixed) lists one, else the value."""
-    f = fixes.select(F.col("name").alias("_fix_name"), F.col("fixed").alias("_fixed")).dropDuplicates(["_fix_name"])
+    """Adds ``out``: the fixed spelling of ``column`` where ``fixes`` (name, fixed) lists one, else the value.
+
+    A name listed with several fixes takes the smallest, so reruns agree.
+    """
+    f = fixes.groupBy(F.col("name").alias("_fix_name")).agg(F.min("fixed").alias("_fixed"))
     joined = df.join(f, df[column] == f["_fix_name"], "left")
     return joined.withColumn(out, F.coalesce("_fixed", column)).drop("_fix_name", "_fixed")
 

@@ -83,6 +83,17 @@ def gazetteer_json_round_trip(spark: SparkSession, data_dir: str, out_dir: str |
     return read_gazetteer(spark, f"{out}/gazetteer")
 
 
+# Reference SQL: city tokens per lower-cased, spelling-fixed country.
+CITY_TOKENS_SQL = """
+SELECT country_key, COALESCE(list_sort(list_distinct(list(tok) FILTER (WHERE length(tok) >= 5))), []) AS tokens
+FROM (SELECT COALESCE(f.fixed, lower(c.country)) AS country_key, unnest([lower(c.city), lower(c.city_ascii)]) AS tok
+      FROM world_cities c
+      LEFT JOIN (SELECT name, min(fixed) AS fixed FROM name_fixes WHERE scope = 'city_countries' GROUP BY name) f
+        ON lower(c.country) = f.name)
+GROUP BY country_key
+"""
+
+
 def city_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """City tokens of five or more characters per lower-cased, spelling-fixed city country."""
     t = _t(spark, data_dir)

@@ -49,6 +49,90 @@ SELECT status, COUNT(*) AS records FROM (
 """
 
 
+# Lenient dates: yyyy-MM-dd, 'T' or a space, HH:mm:ss and an optional fraction of 1 to 6 digits.
+_LENIENT_TS = (
+    "CASE WHEN regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}"
+    "([.][0-9]{{1,6}})?') THEN TRY_CAST(replace({0}, 'T', ' ') AS TIMESTAMP) END"
+)
+
+RECORD_TIMESTAMP_PARSING_SQL = f"""
+SELECT source, f[1] AS id_text, d AS date_text, {_LENIENT_TS.format('d')} AS parsed,
+       COALESCE(regexp_full_match(d, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}[.][0-9]{{3}}')
+                AND {_LENIENT_TS.format('d')} IS NOT NULL, false) AS strict_valid
+FROM (SELECT *, CASE source WHEN 'posts' THEN f[5] ELSE f[4] END AS d
+      FROM ({_DUMP_SPLIT_SQL}) WHERE source IN ('posts', 'comments') AND width >= required)
+"""
+
+_USABLE_DUMP_SQL = f"SELECT * FROM ({_DUMP_SPLIT_SQL}) WHERE width >= required AND {_USABLE_ID.format('f[1]')}"
+
+DUMP_USERS_TYPED_SQL = f"""
+SELECT CAST(f[1] AS BIGINT) AS id, f[4] AS display_name, {_LENIENT_TS.format('f[3]')} AS creation_date,
+       CASE WHEN f[7] = '\\N' THEN NULL ELSE f[7] END AS location
+FROM ({_USABLE_DUMP_SQL}) WHERE source = 'users'
+"""
+
+DUMP_POSTS_TYPED_SQL = f"""
+SELECT CAST(f[1] AS BIGINT) AS id,
+       CASE WHEN regexp_full_match(f[2], '[0-9]+') THEN TRY_CAST(f[2] AS INTEGER) END AS post_type_id,
+       {_LENIENT_TS.format('f[5]')} AS creation_date,
+       CASE WHEN {_USABLE_ID.format('f[9]')} THEN CAST(f[9] AS BIGINT) END AS owner_user_id
+FROM ({_USABLE_DUMP_SQL}) WHERE source = 'posts'
+"""
+
+DUMP_COMMENTS_TYPED_SQL = f"""
+SELECT CAST(f[1] AS BIGINT) AS id, {_LENIENT_TS.format('f[4]')} AS creation_date,
+       CASE WHEN {_USABLE_ID.format('f[6]')} THEN CAST(f[6] AS BIGINT) END AS user_id,
+       CASE WHEN width > 6 THEN f[7] END AS text
+FROM ({_USABLE_DUMP_SQL}) WHERE source = 'comments'
+"""
+
+
+_STRICT_TS = (
+    "CASE WHEN regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}[.][0-9]{{3}}')"
+    " THEN TRY_CAST(replace({0}, 'T', ' ') AS TIMESTAMP) END"
+)
+
+_DUMP_MAPPED_MEMBERS_SQL = f"""
+SELECT CAST(u.f[1] AS BIGINT) AS id, m.country
+FROM ({_USABLE_DUMP_SQL}) u JOIN location_mappings m ON u.f[7] = m.location
+WHERE u.source = 'users'
+"""
+
+_DUMP_ACTIVITY_SQL = f"""
+SELECT source, record, CASE f[2] WHEN '1' THEN 'question' ELSE 'answer' END AS kind,
+       CAST(f[9] AS BIGINT) AS owner, f[5] AS date_text
+FROM ({_USABLE_DUMP_SQL}) WHERE source = 'posts' AND f[2] IN ('1', '2') AND {_USABLE_ID.format('f[9]')}
+UNION ALL
+SELECT source, record, 'comment', CAST(f[6] AS BIGINT), f[4]
+FROM ({_USABLE_DUMP_SQL}) WHERE source = 'comments' AND {_USABLE_ID.format('f[6]')} AND CAST(f[6] AS BIGINT) <> -1
+"""
+
+DUMP_ACTIVITY_REPORT_SQL = f"""
+SELECT kind, country, CAST(year(ts) AS INTEGER) AS year, CAST(quarter(ts) AS INTEGER) AS quarter, COUNT(*) AS count
+FROM (SELECT a.kind, m.country, {_STRICT_TS.format('a.date_text')} AS ts
+      FROM ({_DUMP_ACTIVITY_SQL}) a JOIN ({_DUMP_MAPPED_MEMBERS_SQL}) m ON a.owner = m.id)
+WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+DUMP_STRICT_VALIDATION_SQL = f"""
+SELECT source, reason, record, COUNT(*) AS occurrences FROM (
+  SELECT source, 'short_record' AS reason, record FROM ({_DUMP_SPLIT_SQL}) WHERE width < required
+  UNION ALL
+  SELECT source, 'bad_comment_user', record FROM ({_DUMP_SPLIT_SQL})
+  WHERE source = 'comments' AND width >= required AND f[6] <> '' AND NOT {_USABLE_ID.format('f[6]')}
+  UNION ALL
+  SELECT source, 'bad_date', record FROM ({_DUMP_ACTIVITY_SQL})
+  WHERE {_STRICT_TS.format('date_text')} IS NULL AND owner IN (SELECT id FROM ({_DUMP_MAPPED_MEMBERS_SQL}))
+) GROUP BY ALL
+UNION ALL
+SELECT 'location_mappings', 'duplicate_mapping_key', location, COUNT(*)
+FROM location_mappings GROUP BY location HAVING COUNT(*) > 1
+UNION ALL
+SELECT 'users', 'duplicate_mapped_user', CAST(id AS VARCHAR), COUNT(*)
+FROM ({_DUMP_MAPPED_MEMBERS_SQL}) GROUP BY id HAVING COUNT(*) > 1
+"""
+
+
 def _dump(spark: SparkSession, data_dir: str) -> DataFrame:
     return SiteTables(spark, data_dir).dump()
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from helpers import assert_same_bag, duck, rows_of, sql_rows
 from terrapulse.operators import activity as act
 from terrapulse.operators import trends as tr
-from terrapulse.plans import audits, exports, growth, raw, reports
+from terrapulse.plans import audits, exports, growth, mapping, raw, reports
 
 PAIRS = [
     (reports.users_mapped, reports.MAPPED_MEMBERS_SQL),
@@ -55,6 +55,13 @@ PAIRS = [
     (raw.bad_id_records, raw.BAD_ID_RECORDS_SQL),
     (raw.comment_owner_cleaning, raw.COMMENT_OWNER_CLEANING_SQL),
     (raw.record_file_round_trip, reports.MAPPED_MEMBERS_SQL),
+    (raw.record_timestamp_parsing, raw.RECORD_TIMESTAMP_PARSING_SQL),
+    (raw.dump_users_typed, raw.DUMP_USERS_TYPED_SQL),
+    (raw.dump_posts_typed, raw.DUMP_POSTS_TYPED_SQL),
+    (raw.dump_comments_typed, raw.DUMP_COMMENTS_TYPED_SQL),
+    (raw.dump_activity_report, raw.DUMP_ACTIVITY_REPORT_SQL),
+    (raw.dump_strict_validation, raw.DUMP_STRICT_VALIDATION_SQL),
+    (mapping.city_tokens, mapping.CITY_TOKENS_SQL),
 ]
 
 
