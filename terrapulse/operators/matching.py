@@ -12,8 +12,14 @@ into its distinct substrings of the key lengths in use; the join on the key
 yields only candidates whose prefix occurs in the location, and ``contains``
 confirms them. A token that occurs in a location always has its prefix among
 the location's substrings, so no match is lost. Work grows with the total
-location length, not with locations x tokens, and both sides are hash
-partitioned by key.
+location length, not with locations x tokens.
+
+The token table comes from reference data (gazetteer, cities, aliases) and
+stays small while locations grow with the members. Its size is measured first:
+under ``BROADCAST_TOKEN_BYTES`` the tokens are broadcast, so the exploded
+substrings are never shuffled and stay in the partitions of their distinct
+location, where the per-location winner is picked without a further exchange.
+Above the bound both sides are hash partitioned by key instead.
 """
 
 from __future__ import annotations
@@ -22,72 +28,79 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KEY_LENGTH = 3
-
-
-def with_lowered(locations: DataFrame) -> DataFrame:
-    """Non-NULL locations with their lower-cased text (full Unicode rules)."""
-    return locations.where(F.col("location").isNotNull()).select("location", F.lower("location").alias("lowered"))
+# Largest token table (UTF-8 bytes of its columns) that is broadcast to every executor.
+BROADCAST_TOKEN_BYTES = 32 * 1024 * 1024
 
 
 def lowered_locations(locations: DataFrame) -> DataFrame:
-    """Distinct non-NULL locations with their lower-cased text."""
-    return with_lowered(locations.select("location").distinct())
+    """Distinct non-NULL locations with their lower-cased text (full Unicode rules)."""
+    distinct = locations.select("location").where(F.col("location").isNotNull()).distinct()
+    return distinct.select("location", F.lower("location").alias("lowered"))
 
 
-def _key_lengths(tokens: DataFrame, key_length: int) -> list[int]:
-    # At most ``key_length`` distinct values: a bounded, tiny result.
-    rows = tokens.select(F.least(F.length("token"), F.lit(key_length)).alias("k")).distinct().collect()
-    return sorted(r["k"] for r in rows if r["k"] is not None and r["k"] > 0)
+def _token_stats(tokens: DataFrame, key_length: int) -> tuple[list[int], int]:
+    """(key lengths in use, approximate bytes) of the token table, in one small aggregate.
 
+    The set of key lengths has at most ``key_length`` values, so the single
+    returned row is bounded whatever the table size.
+    """
+    row = tokens.agg(
+        F.collect_set(F.least(F.length("token"), F.lit(key_length))).alias("lengths"),
+        F.coalesce(F.sum(F.octet_length("token") * 2 + F.octet_length("country") + 24), F.lit(0)).alias("bytes"),
+    ).first()
+    return sorted(k for k in row["lengths"] if k > 0), int(row["bytes"])
 
-def substrings_of_length(column: str, k: int) -> F.Column:
-    """All substrings of ``k`` characters (the whole text when shorter)."""
-    n = F.length(column)
-    starts = F.sequence(F.lit(1), F.greatest(n - (k - 1), F.lit(1)))
-    return F.transform(starts, lambda i: F.substring(F.col(column), i, F.lit(k)))
 
+def substrings_of_length(text: F.Column, k: int) -> F.Column:
+    """All substrings of ``k`` characters (the whole text when shorter)."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - (k - 1), F.lit(1)))
+    return F.transform(starts, lambda i: F.substring(text, i, F.lit(k)))
 
-def candidates(lowered: DataFrame, tokens: DataFrame, key_length: int = KEY_LENGTH) -> DataFrame:
-    """All (location, country, country_ord, tier, token) with the token occurring in the location.
 
-    ``lowered`` holds distinct (location, lowered) rows.
-    """
-    toks = tokens.where(F.length("token") > 0).select(
-        "country", "country_ord", "tier", "token",
-        F.substring("token", 1, key_length).alias("key"),
-    )
-    lengths = _key_lengths(toks, key_length)
-    if not lengths:
-        return lowered.select("location").where(F.lit(False)).select(
-            "location", F.lit(None).cast("string").alias("country"), F.lit(None).cast("long").alias("country_ord"),
-            F.lit(None).cast("int").alias("tier"), F.lit(None).cast("string").alias("token"),
-        )
-    grams = F.array_distinct(F.flatten(F.array(*[substrings_of_length("lowered", k) for k in lengths])))
-    keyed = lowered.select("location", "lowered", F.explode(grams).alias("key")).where(F.length("key") > 0)
-    joined = keyed.join(toks, "key")
-    return joined.where(F.col("lowered").contains(F.col("token"))).select(
-        "location", "country", "country_ord", "tier", "token"
+def _no_tokens(rows: DataFrame) -> DataFrame:
+    return rows.select(
+        *rows.columns, F.lit(None).cast("string").alias("country"), F.lit(None).cast("int").alias("tier"),
+        F.lit(None).cast("string").alias("token"),
     )
 
 
-def pick_winners(cands: DataFrame) -> DataFrame:
-    """Per location, the lowest (tier, country_ord) candidate: (location, country, tier, token)."""
-    best = F.min_by(F.struct("country", "tier", "token"), F.struct("tier", "country_ord", "token"))
-    return cands.groupBy("location").agg(best.alias("w")).select(
-        "location", F.col("w.country").alias("country"), F.col("w.tier").cast("int").alias("tier"),
-        F.col("w.token").alias("token"),
-    )
+def _winner() -> F.Column:
+    """The lowest (tier, country_ord) candidate; NULL when a location has none.
+
+    The ordering key is NULL on rows without a candidate (a struct of NULLs
+    would otherwise sort first), and ``min_by`` skips NULL keys.
+    """
+    order = F.when(F.col("token").isNotNull(), F.struct("tier", "country_ord", "token"))
+    return F.min_by(F.struct("country", "tier", "token"), order)
 
 
 def resolve_locations(distinct: DataFrame, tokens: DataFrame, key_length: int = KEY_LENGTH) -> DataFrame:
     """Adds the winning (country, tier, token) to rows with unique non-NULL ``location``.
 
-    Extra columns of ``distinct`` (a member count, say) are kept. Rows and
-    winners are both grouped by location, so the final join needs no new
-    exchange of the location rows.
+    Extra columns of ``distinct`` (a member count, say) are kept; a location
+    that no token matches gets NULLs. Each location is exploded into its keys
+    and left-joined to the tokens on key and containment, so unmatched
+    locations survive the join, and one aggregate per location picks the
+    winner. With broadcast tokens that aggregate runs in the partitions of
+    ``distinct`` without an exchange.
     """
-    winners = pick_winners(candidates(with_lowered(distinct), tokens, key_length))
-    return distinct.join(winners, "location", "left")
+    rows = distinct.where(F.col("location").isNotNull())
+    toks = tokens.where(F.length("token") > 0).select(
+        "country", "country_ord", "tier", "token", F.substring("token", 1, key_length).alias("_token_key"),
+    )
+    lengths, size = _token_stats(toks, key_length)
+    if not lengths:
+        return _no_tokens(rows)
+    lowered = F.lower("location")
+    grams = F.array_distinct(F.flatten(F.array(*[substrings_of_length(lowered, k) for k in lengths])))
+    keyed = rows.select("*", lowered.alias("_lowered"), F.explode(grams).alias("_key"))
+    side = F.broadcast(toks) if size <= BROADCAST_TOKEN_BYTES else toks
+    cond = (keyed["_key"] == side["_token_key"]) & keyed["_lowered"].contains(side["token"])
+    joined = keyed.join(side, cond, "left")
+    return joined.groupBy(*rows.columns).agg(_winner().alias("_w")).select(
+        *rows.columns, F.col("_w.country").alias("country"), F.col("_w.tier").cast("int").alias("tier"),
+        F.col("_w.token").alias("token"),
+    )
 
 
 def match_locations(locations: DataFrame, tokens: DataFrame, key_length: int = KEY_LENGTH) -> DataFrame:
@@ -103,5 +116,9 @@ def match_locations_direct(locations: DataFrame, tokens: DataFrame) -> DataFrame
     cands = lowered.join(toks, F.col("lowered").contains(F.col("token"))).select(
         "location", "country", "country_ord", "tier", "token"
     )
+    winners = cands.groupBy("location").agg(_winner().alias("w")).select(
+        "location", F.col("w.country").alias("country"), F.col("w.tier").cast("int").alias("tier"),
+        F.col("w.token").alias("token"),
+    )
     distinct = locations.select("location").where(F.col("location").isNotNull()).distinct()
-    return distinct.join(pick_winners(cands), "location", "left")
+    return distinct.join(winners, "location", "left")

@@ -70,6 +70,22 @@ def test_plans_agree_on_member_locations(spark, which, sf001, odd_dir):
     assert a == _brute_force(set(a), tokens)
 
 
+def test_shuffled_plan_above_the_broadcast_bound(spark, sf001, monkeypatch):
+    t = SiteTables(spark, sf001)
+    toks = mp.all_tokens(t)
+    locs = t.users().select("location")
+    broadcast = {r.location: (r.country, r.tier, r.token) for r in mt.match_locations(locs, toks).collect()}
+    monkeypatch.setattr(mt, "BROADCAST_TOKEN_BYTES", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = mt.match_locations(locs, toks)
+        shuffled = {r.location: (r.country, r.tier, r.token) for r in plan.collect()}
+        assert "BroadcastHashJoin" not in plan._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert shuffled == broadcast
+
+
 def test_case_variants_get_the_same_country(spark, sf001):
     m = mp.location_matches(spark, sf001).collect()
     by_lower = {}
