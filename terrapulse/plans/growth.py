@@ -66,6 +66,12 @@ SELECT kind, rank, country, relative_slope, slope, mean FROM (
 """
 
 
+COUNTRY_SHARE_SQL = f"""
+SELECT kind, country, year, quarter, count, total,
+       CASE WHEN total > 0 THEN count / total END AS share
+FROM (SELECT *, CAST(SUM(count) OVER (PARTITION BY kind, year, quarter) AS BIGINT) AS total FROM ({DENSE_REPORT_SQL}))
+"""
+
 def dense_trends(dense: DataFrame) -> DataFrame:
     """Slope and intercept per (kind, country) of a dense report, x = quarters since the calendar start."""
     return tr.fit_trends(tr.calendar_position(dense)).drop("points")
@@ -164,3 +170,20 @@ def fit_quality(dense: DataFrame) -> DataFrame:
 def growth_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well a straight line describes each country's dense quarterly counts."""
     return fit_quality(_dense(spark, data_dir))
+
+
+def quarterly_shares(dense: DataFrame) -> DataFrame:
+    """Adds ``total`` (all countries of the kind in the quarter) and ``share`` = count / total.
+
+    The window holds one row per country, so its partitions stay as small as
+    the country list; ``share`` is NULL for a quarter without activity.
+    """
+    w = Window.partitionBy("kind", "year", "quarter")
+    with_total = dense.withColumn("total", F.sum("count").over(w).cast("long"))
+    share = F.when(F.col("total") > 0, F.col("count") / F.col("total"))
+    return with_total.select("kind", "country", "year", "quarter", "count", "total", share.alias("share"))
+
+
+def country_share_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's share of a kind's mapped activity in every calendar quarter."""
+    return quarterly_shares(_dense(spark, data_dir))

@@ -34,6 +34,7 @@ PAIRS = [
     (growth.trend_curves, growth.TREND_CURVES_SQL),
     (growth.relative_growth_ranking, growth.RELATIVE_GROWTH_SQL),
     (growth.growth_quality, growth.GROWTH_QUALITY_SQL),
+    (growth.country_share_by_quarter, growth.COUNTRY_SHARE_SQL),
     (audits.join_retention, audits.JOIN_RETENTION_SQL),
     (audits.duplicate_mapping_keys, audits.DUPLICATE_MAPPING_KEYS_SQL),
     (audits.duplicate_mapped_users, audits.DUPLICATE_MAPPED_USERS_SQL),
