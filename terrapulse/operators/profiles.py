@@ -7,10 +7,15 @@ not one row per post.
 
 from __future__ import annotations
 
+import functools
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from terrapulse.functions.columns import with_quarter
+from terrapulse.functions.sketches import frequent_values_batches
 from terrapulse.functions.text import normalize_location
 
 
@@ -24,6 +29,33 @@ def frequency_order() -> list[Column]:
     return [F.col("users_count").desc(), F.col("location").asc_nulls_last()]
 
 
+def frequent_values(df: DataFrame, column: str, counters: int) -> DataFrame:
+    """(column, estimate): summed per-partition Misra-Gries summaries of non-NULL ``column``.
+
+    With N non-NULL rows, each estimate is at most the true count and at least
+    the true count minus N / (counters + 1); a value left out has a count of at
+    most N / (counters + 1). Each task ships at most ``counters`` rows to the
+    final sum, however many distinct values its partition holds, and a value
+    that fills a third of the table is just one counter per task.
+    """
+    schema = StructType([StructField(column, df.schema[column].dataType), StructField("count", LongType())])
+    body = functools.partial(frequent_values_batches, column=column, m=counters)
+    summaries = df.select(column).where(F.col(column).isNotNull()).mapInPandas(body, schema)
+    return summaries.groupBy(column).agg(F.sum("count").alias("estimate"))
+
+
+def approx_top_values(df: DataFrame, column: str, k: int, max_error: float = 0.0005) -> DataFrame:
+    """The ``k`` values with the largest estimates, each within ``max_error`` x N below its count.
+
+    Estimates never exceed true counts, so every value whose count beats the
+    k-th largest count by more than ``max_error`` x N is listed, and every
+    listed value's count is within ``max_error`` x N of the k-th largest.
+    """
+    counters = math.ceil(1 / max_error) - 1
+    est = frequent_values(df, column, counters)
+    return est.orderBy(F.col("estimate").desc(), F.col(column).asc()).limit(k)
+
+
 def mapping_coverage(users: DataFrame, mappings: DataFrame) -> DataFrame:
     """Each location group with every country the mapping table gives it, or NULL."""
     counts = location_counts(users)

@@ -200,15 +200,15 @@ def location_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_top_locations(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    """The ``k`` most common non-NULL locations with their member counts.
+    """The ``k`` most common non-NULL locations, each count estimated within 0.05% of the members.
 
-    Counts come from a partial (map-side) then final aggregate, so the shuffle
-    carries at most one row per location per partition and the estimates
-    carry no error; the top ``k`` is taken with a per-partition top-k merge.
+    Each task summarizes its members' locations in at most 1,999 counters
+    (Misra-Gries), so the shuffle is bounded by tasks x counters instead of the
+    number of distinct locations; the summed summaries give the estimates.
     """
-    counts = pf.location_counts(_t(spark, data_dir).users().where(F.col("location").isNotNull()))
-    top = counts.orderBy(F.col("users_count").desc(), F.col("location").asc()).limit(k)
-    return top.select("location", F.col("users_count").cast("double").alias("estimated_count"))
+    users = _t(spark, data_dir).users()
+    top = pf.approx_top_values(users, "location", k, max_error=0.0005)
+    return top.select("location", F.col("estimate").cast("double").alias("estimated_count"))
 
 
 def approx_active_members(spark: SparkSession, data_dir: str) -> DataFrame:
