@@ -4,8 +4,8 @@ Two ways to the same counts:
 
 - ``dense_activity_report`` runs the staged pipeline: every intermediate table
   (mapped members, mapped posts and comments, the country list, zero-filled
-  counts, the sorted question and answer reports) is written as escaped TSV and
-  read back, so each stage starts from stored data, as a scheduled batch does.
+  counts, the sorted question and answer reports) is written as escaped TSV,
+  and later stages start from the written members, countries and counts.
 - The analytical jobs (``sparse_activity_report``, the trend jobs) count with
   ``activity_counts``, which aggregates per author before joining countries.
 """
@@ -196,35 +196,41 @@ def active_quarters_per_country(spark: SparkSession, data_dir: str) -> DataFrame
     return distinct.groupBy("country").agg(F.count(F.lit(1)).alias("quarters"))
 
 
-def _post_type_counts_dense(posts_mapped_df: DataFrame, countries: DataFrame) -> DataFrame:
-    counts = act.post_type_counts(posts_mapped_df.where(F.col("post_type_id").isin(1, 2)))
-    grid = report_grid(countries, [1, 2], kind_column="post_type_id").withColumn("post_type_id", F.col("post_type_id").cast("int"))
-    keys = ["country", "year", "quarter", "post_type_id"]
-    return zero_fill(counts.where(in_calendar()), grid, keys, "post_count")
+def dense_post_type_counts(posts: DataFrame, members: DataFrame, countries: DataFrame) -> DataFrame:
+    """Zero-filled counts of question (1) and answer (2) posts per country and quarter.
 
-
-def _comment_counts_dense(comments_mapped_df: DataFrame, countries: DataFrame) -> DataFrame:
-    counts = act.quarterly_counts(comments_mapped_df, ["country"], "comment_count")
-    grid = report_grid(countries)
-    return zero_fill(counts.where(in_calendar()), grid, ["country", "year", "quarter"], "comment_count")
-
-
-def post_type_counts_dense(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Zero-filled post counts per country, quarter and post type 1 or 2; written and exposed."""
-    t = _tables(spark, data_dir)
-    out = run_dir(spark, "post_type_counts", out_dir)
-    counts = act.activity_counts(act.classify_posts(t.posts()), _users_mapped_df(t))
-    dense = zero_fill(
+    Counted per author first, so a prolific author adds one row per quarter to
+    the join with ``members`` (id, country).
+    """
+    counts = act.activity_counts(act.classify_posts(posts), members)
+    return zero_fill(
         counts.where(in_calendar()).select(
             "country", "year", "quarter",
             F.when(F.col("kind") == "question", 1).otherwise(2).cast("int").alias("post_type_id"),
             F.col("count").alias("post_count"),
         ),
-        report_grid(act.report_countries(t.mappings()), [1, 2], kind_column="post_type_id")
-        .withColumn("post_type_id", F.col("post_type_id").cast("int")),
+        report_grid(countries, [1, 2], kind_column="post_type_id").withColumn("post_type_id", F.col("post_type_id").cast("int")),
         ["country", "year", "quarter", "post_type_id"],
         "post_count",
     )
+
+
+def dense_comment_counts(comments: DataFrame, members: DataFrame, countries: DataFrame) -> DataFrame:
+    """Zero-filled comment counts per country and quarter, counted per author first."""
+    counts = act.activity_counts(act.comment_activity(comments), members)
+    return zero_fill(
+        counts.where(in_calendar()).select("country", "year", "quarter", F.col("count").alias("comment_count")),
+        report_grid(countries),
+        ["country", "year", "quarter"],
+        "comment_count",
+    )
+
+
+def post_type_counts_dense(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Zero-filled post counts per country, quarter and post type 1 or 2; written and exposed."""
+    t = _tables(spark, data_dir)
+    out = run_dir(spark, "post_type_counts", out_dir)
+    dense = dense_post_type_counts(t.posts(), _users_mapped_df(t), act.report_countries(t.mappings()))
     return _store(spark, dense, f"{out}/post_type_counts", POST_COUNTS_SCHEMA, "post_type_counts")
 
 
@@ -232,13 +238,7 @@ def comment_counts_dense(spark: SparkSession, data_dir: str, out_dir: str | None
     """Zero-filled comment counts per country and quarter; written and exposed."""
     t = _tables(spark, data_dir)
     out = run_dir(spark, "comment_counts", out_dir)
-    counts = act.activity_counts(act.comment_activity(t.comments()), _users_mapped_df(t))
-    dense = zero_fill(
-        counts.where(in_calendar()).select("country", "year", "quarter", F.col("count").alias("comment_count")),
-        report_grid(act.report_countries(t.mappings())),
-        ["country", "year", "quarter"],
-        "comment_count",
-    )
+    dense = dense_comment_counts(t.comments(), _users_mapped_df(t), act.report_countries(t.mappings()))
     return _store(spark, dense, f"{out}/comment_counts", COMMENT_COUNTS_SCHEMA, "comment_counts")
 
 
@@ -270,20 +270,23 @@ def answer_report(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def dense_activity_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The staged dense report: every intermediate table is written, then read back.
+    """The staged dense report: every intermediate table is written.
 
     Stages: mapped members; mapped posts (all types) and comments; the country
     list; zero-filled post counts (types 1 and 2) and comment counts; sorted
-    question and answer reports. The result stacks the three kinds.
+    question and answer reports. Later stages read the written members,
+    countries and counts. The counts come from the activity tables' narrow
+    columns aggregated per author, not from re-parsing the written row-level
+    tables, which are the largest outputs. The result stacks the three kinds.
     """
     t = _tables(spark, data_dir)
     out = run_dir(spark, "dense_report", out_dir)
     um = _store(spark, _users_mapped_df(t), f"{out}/users_mapped", USERS_MAPPED_SCHEMA, "users_mapped")
-    pm = _store(spark, act.map_posts(t.posts(), um), f"{out}/posts_mapped", POSTS_MAPPED_SCHEMA, "posts_mapped")
-    cm = _store(spark, act.map_comments(t.comments(), um), f"{out}/comments_mapped", COMMENTS_MAPPED_SCHEMA, "comments_mapped")
+    _store(spark, act.map_posts(t.posts(), um), f"{out}/posts_mapped", POSTS_MAPPED_SCHEMA, "posts_mapped")
+    _store(spark, act.map_comments(t.comments(), um), f"{out}/comments_mapped", COMMENTS_MAPPED_SCHEMA, "comments_mapped")
     countries = _store(spark, act.report_countries(t.mappings()), f"{out}/countries", COUNTRIES_SCHEMA, "countries")
-    ptc = _store(spark, _post_type_counts_dense(pm, countries), f"{out}/post_type_counts", POST_COUNTS_SCHEMA, "post_type_counts")
-    ccd = _store(spark, _comment_counts_dense(cm, countries), f"{out}/comment_counts", COMMENT_COUNTS_SCHEMA, "comment_counts")
+    ptc = _store(spark, dense_post_type_counts(t.posts(), um, countries), f"{out}/post_type_counts", POST_COUNTS_SCHEMA, "post_type_counts")
+    ccd = _store(spark, dense_comment_counts(t.comments(), um, countries), f"{out}/comment_counts", COMMENT_COUNTS_SCHEMA, "comment_counts")
     order = ["country", "year", "quarter"]
     for post_type, name in ((1, "question_report"), (2, "answer_report")):
         sliced = ptc.where(F.col("post_type_id") == post_type).select(*order, F.col("post_count").alias("count"))
