@@ -33,9 +33,14 @@ def _t(spark: SparkSession, data_dir: str) -> SiteTables:
 
 
 def write_location_frequencies(counts: DataFrame, path: str) -> None:
-    """Escaped TSV of location counts, most common first, in one file, replacing earlier output."""
+    """Escaped TSV of location counts, most common first, replacing earlier output.
+
+    The sort is range-partitioned and each range is written by its own task,
+    so part files in name order hold the global order; one row per distinct
+    location can grow with the members, so it is never funnelled into one task.
+    """
     ordered = counts.orderBy(*pf.frequency_order())
-    to_tsv_lines(ordered).coalesce(1).write.mode("overwrite").text(path)
+    to_tsv_lines(ordered).write.mode("overwrite").text(path)
 
 
 def location_frequency_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -68,7 +73,11 @@ def mapping_file_last_tab_read(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def write_stacked_report(parts: list[DataFrame], path: str) -> None:
-    """Writes report parts one after another into one escaped TSV file, each part sorted."""
+    """Writes report parts one after another into one escaped TSV file, each part sorted.
+
+    One file means one writing task, which also sorts; the parts are quarterly
+    reports, bounded by countries x quarters.
+    """
     tagged = None
     for i, p in enumerate(parts):
         p = p.select("country", "year", "quarter", "count").withColumn("_part", F.lit(i))

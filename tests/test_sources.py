@@ -132,3 +132,26 @@ def test_single_report_file_refuses_to_overwrite(spark):
         assert f.read().splitlines() == ["A\t\\N\t\\N\t2", "A\t2019\t4\t3", "B\t2020\t1\t1"]
     with pytest.raises(Exception):
         tsv.write_report(df, path, ["country", "year", "quarter"])
+
+
+def test_location_export_parts_hold_the_global_order(spark, sf001):
+    from terrapulse.plans.exports import location_frequency_export
+
+    out = _scratch()
+    # Keep the ranges apart: merging small ones would leave a single part.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        location_frequency_export(spark, sf001, out_dir=out)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    folder = f"{out}/location_counts"
+    parts = sorted(f for f in os.listdir(folder) if f.startswith("part-"))
+    assert len(parts) > 1
+    lines = []
+    for name in parts:
+        with open(os.path.join(folder, name), encoding="utf-8") as fh:
+            lines.extend(fh.read().splitlines())
+    counts = [int(line.rsplit("\t", 1)[1]) for line in lines]
+    assert counts == sorted(counts, reverse=True)
+    df = spark.read.parquet(f"{sf001}/site_users.parquet")
+    assert len(lines) == df.select("location").distinct().count()
