@@ -192,14 +192,22 @@ def top_members(activity: DataFrame, user_countries: DataFrame, k: int = 10) ->
     return ranked.select("country", "rank", "id", "activity")
 
 
-def approx_members(activity: DataFrame, user_countries: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimate of distinct authors per (country, year, quarter), NULL dates ignored."""
+def approx_members(activity: DataFrame, user_countries: DataFrame) -> DataFrame:
+    """Distinct authors per (country, year, quarter) as ``estimated_members``; NULL dates ignored.
+
+    Activity is first reduced to distinct (author, year, quarter) with a
+    map-side partial aggregate, which the join to countries needs anyway so
+    that a prolific author is one row per quarter. After the join each
+    (author, country, quarter) row is unique, so counting rows gives the exact
+    figure at the cost of a sketch: a HyperLogLog here would save no shuffle
+    and would miss small groups by more than a few percent when hashes collide.
+    """
     dated = with_quarter(activity.where(F.col("owner_user_id").isNotNull() & F.col("creation_date").isNotNull()))
     authors = dated.select("owner_user_id", "year", "quarter").distinct()
     countries = user_countries.select(F.col("id").alias("owner_user_id"), "country").distinct()
     paired = authors.join(countries, "owner_user_id")
     return paired.groupBy("country", "year", "quarter").agg(
-        F.approx_count_distinct("owner_user_id", rsd).cast("double").alias("estimated_members")
+        F.count(F.lit(1)).cast("double").alias("estimated_members")
     )
 
 

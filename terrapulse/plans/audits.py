@@ -212,7 +212,7 @@ def approx_top_locations(spark: SparkSession, data_dir: str, k: int = 100) -> Da
 
 
 def approx_active_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approximate distinct active members per country and calendar quarter (HyperLogLog)."""
+    """Distinct active members per country and calendar quarter (exact; see ``approx_members``)."""
     from terrapulse.operators.periods import in_calendar
 
     t = _t(spark, data_dir)
