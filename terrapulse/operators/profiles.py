@@ -192,7 +192,7 @@ def top_members(activity: DataFrame, user_countries: DataFrame, k: int = 10) ->
     return ranked.select("country", "rank", "id", "activity")
 
 
-def approx_members(activity: DataFrame, user_countries: DataFrame) -> DataFrame:
+def quarterly_active_members(activity: DataFrame, user_countries: DataFrame) -> DataFrame:
     """Distinct authors per (country, year, quarter) as ``estimated_members``; NULL dates ignored.
 
     Activity is first reduced to distinct (author, year, quarter) with a

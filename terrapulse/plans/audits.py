@@ -212,11 +212,11 @@ def approx_top_locations(spark: SparkSession, data_dir: str, k: int = 100) -> Da
 
 
 def approx_active_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct active members per country and calendar quarter (exact; see ``approx_members``)."""
+    """Distinct active members per country and calendar quarter (exact; see ``quarterly_active_members``)."""
     from terrapulse.operators.periods import in_calendar
 
     t = _t(spark, data_dir)
-    est = pf.approx_members(_activity(t), _user_countries(t))
+    est = pf.quarterly_active_members(_activity(t), _user_countries(t))
     return est.where(in_calendar())
 
 
