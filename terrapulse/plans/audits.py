@@ -53,6 +53,14 @@ SELECT kind, country,
 FROM ({SPARSE_REPORT_SQL}) WHERE year IS NOT NULL GROUP BY kind, country
 """
 
+ACTIVE_MEMBERS_SQL = f"""
+SELECT um.country, CAST(year(a.creation_date) AS INTEGER) AS year, CAST(quarter(a.creation_date) AS INTEGER) AS quarter,
+       CAST(COUNT(DISTINCT a.author) AS DOUBLE) AS estimated_members
+FROM ({ACTIVITY_SQL}) a JOIN ({MAPPED_MEMBERS_SQL}) um ON a.author = um.id
+WHERE a.creation_date >= TIMESTAMP '2008-07-01' AND a.creation_date < TIMESTAMP '2022-01-01'
+GROUP BY ALL
+"""
+
 QUARTER_CHANGE_SQL = f"""
 SELECT kind, country, year, quarter, count, previous, count - previous AS change FROM (
   SELECT *, lag(count) OVER (PARTITION BY kind, country ORDER BY year, quarter) AS previous FROM ({DENSE_REPORT_SQL}))
