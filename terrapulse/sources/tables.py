@@ -47,10 +47,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materializes ``df`` in the shared checkpoint folder and returns it.
 
     Later stages then restart from stored data instead of recomputing the whole
-    plan, also after an executor is lost.
+    plan, also after an executor is lost. Writing a checkpoint runs the plan a
+    second time after the eager count, so ``df`` is persisted for the duration:
+    the write reads the persisted rows (recomputed only for a lost block), and
+    the copy is released once the files exist.
     """
     shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
 
 
 def run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
