@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
+from helpers import duck
+
 from terrapulse.functions.html import country_table_rows, name_list_cells
 from terrapulse.operators import gazetteer as gz
 from terrapulse.plans import mapping as mp
@@ -84,3 +87,45 @@ def test_city_tokens_are_sorted_distinct_and_long(spark, sf001):
     for r in mp.city_tokens(spark, sf001).collect():
         assert r.tokens == sorted(set(r.tokens))
         assert all(len(t) >= 5 for t in r.tokens)
+
+
+def _expected_tokens(gaz, cities, fixes, aliases):
+    """Tokens, alias tokens and countries without cities, computed row by row from the gazetteer."""
+    fix = {}
+    for scope, name, fixed in fixes:
+        if scope == "city_countries":
+            fix[name] = min(fixed, fix.get(name, fixed))
+    city_names = {}
+    for city, city_ascii, country in cities:
+        key = None if country is None else fix.get(country.lower(), country.lower())
+        names = city_names.setdefault(key, set())
+        names.update(n.lower() for n in (city, city_ascii) if n is not None and len(n.lower()) >= 5)
+    tokens, alias_rows, no_cities = set(), set(), set()
+    for g in gaz:
+        country, ords = g.country_exonyms[0], g.country_ord
+        for tier, names in enumerate([g.country_exonyms, g.capital_exonyms, None, g.country_endonyms, g.capital_endonyms]):
+            if tier == 2:
+                names = city_names.get(country.lower(), set())
+            tokens.update((country, ords, tier, n.lower()) for n in names if n and n.lower())
+        if country.lower() not in city_names:
+            no_cities.add((country, ords))
+        alias_rows.update((country, ords, 5, tok) for a_country, tok in aliases if a_country == country.lower())
+    return tokens, alias_rows, no_cities
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_tokens_equal_a_row_by_row_build(spark, which, sf001, odd_dir):
+    d = sf001 if which == "sf0.01" else odd_dir
+    con = duck(d)
+    gaz = mp.gazetteer_build(spark, d).collect()
+    tokens, alias_rows, no_cities = _expected_tokens(
+        gaz,
+        con.execute("SELECT city, city_ascii, country FROM world_cities").fetchall(),
+        con.execute("SELECT scope, name, fixed FROM name_fixes").fetchall(),
+        con.execute("SELECT country, token FROM location_aliases").fetchall(),
+    )
+    got = [(r.country, r.country_ord, r.tier, r.token) for r in mp.country_token_build(spark, d).collect()]
+    assert len(got) == len(set(got)) and set(got) == tokens
+    got_alias = [(r.country, r.country_ord, r.tier, r.token) for r in mp.alias_tokens(spark, d).collect()]
+    assert len(got_alias) == len(set(got_alias)) and set(got_alias) == alias_rows
+    assert {(r.country, r.country_ord) for r in mp.countries_without_cities(spark, d).collect()} == no_cities
