@@ -6,7 +6,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import duck
-
 from terrapulse.functions.html import country_table_rows, name_list_cells
 from terrapulse.operators import gazetteer as gz
 from terrapulse.plans import mapping as mp
