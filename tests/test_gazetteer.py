@@ -128,3 +128,60 @@ def test_tokens_equal_a_row_by_row_build(spark, which, sf001, odd_dir):
     got_alias = [(r.country, r.country_ord, r.tier, r.token) for r in mp.alias_tokens(spark, d).collect()]
     assert len(got_alias) == len(set(got_alias)) and set(got_alias) == alias_rows
     assert {(r.country, r.country_ord) for r in mp.countries_without_cities(spark, d).collect()} == no_cities
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_gazetteer_and_reconciliation_equal_a_row_by_row_build(spark, which, sf001, odd_dir):
+    d = sf001 if which == "sf0.01" else odd_dir
+    fixes = {}
+    for scope, name, fixed in duck(d).execute("SELECT scope, name, fixed FROM name_fixes").fetchall():
+        if scope == "valid_names":
+            fixes[name] = min(fixed, fixes.get(name, fixed))
+    raw_names = mp.valid_name_list(spark, d).collect()
+    canonical = {(r.page_id, r.row_ord, r.name, r.fixed_name) for r in mp.name_canonicalization(spark, d).collect()}
+    assert canonical == {(r.page_id, r.row_ord, r.name, fixes.get(r.name, r.name)) for r in raw_names}
+    valid = {fixed for _, _, _, fixed in canonical}
+
+    rows = {}
+    for r in mp.cell_cleaning(spark, d).collect():
+        rows.setdefault((r.page_id, r.row_ord), {})[r.cell] = list(r.names)
+    five = [
+        [cells[i] for i in range(5)]
+        for key, cells in sorted(rows.items())
+        if sorted(cells) == [0, 1, 2, 3, 4] and cells[0]
+    ]
+    kept = [cells for cells in five if cells[0][0] in valid]
+    built = sorted(mp.gazetteer_build(spark, d).collect(), key=lambda r: r.country_ord)
+    assert [r.country_ord for r in built] == list(range(len(kept)))
+    assert [[list(r[c]) for c in range(1, 6)] for r in built] == kept
+
+    country_names = {cells[0][0] for cells in five}
+    expected = {(n, "invalid") for n in country_names - valid} | {(n, "not_found") for n in valid - country_names}
+    assert {(r.name, r.side) for r in mp.valid_name_reconciliation(spark, d).collect()} == expected
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_checks_equal_a_row_by_row_build(spark, which, sf001, odd_dir):
+    d = sf001 if which == "sf0.01" else odd_dir
+    cleaned = {}
+    for r in mp.cell_cleaning(spark, d).collect():
+        cleaned.setdefault((r.page_id, r.row_ord), {})[r.cell] = list(r.names)
+    expected = set()
+    for r in mp.wiki_table_rows(spark, d).collect():
+        key, n = (r.page_id, r.row_ord), len(r.cells)
+        if n != 5:
+            expected.add((*key, "cells", n))
+            continue
+        cells = cleaned[key]
+        if len(cells[0]) != 1:
+            expected.add((*key, "exonyms", len(cells[0])))
+        if not cells[2]:
+            expected.add((*key, "endonyms", 0))
+        if not cells[4]:
+            expected.add((*key, "languages", 0))
+    valid = {r.fixed_name for r in mp.name_canonicalization(spark, d).collect()}
+    countries = len(mp.gazetteer_build(spark, d).collect())
+    if countries != len(valid):
+        expected.add((None, None, "country_count", countries))
+    got = [(r.page_id, r.row_ord, r.check, r.found) for r in mp.gazetteer_checks(spark, d).collect()]
+    assert len(got) == len(set(got)) and set(got) == expected
