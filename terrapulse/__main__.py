@@ -1,6 +1,6 @@
 """Command line: run one job over a table folder and save its result.
 
-    spark-submit --py-files terrapulse.zip -m terrapulse growth_ranking /data/tables /data/out/ranking
+    spark-submit --py-files terrapulse.zip terrapulse/__main__.py growth_ranking /data/tables /data/out/ranking
     python -m terrapulse dense_activity_report /data/tables /data/out/dense --shuffle-partitions 8000
 
 The job's own files (stage tables, reports, quarantines) go to its run folder
