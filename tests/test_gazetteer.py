@@ -185,3 +185,19 @@ def test_checks_equal_a_row_by_row_build(spark, which, sf001, odd_dir):
         expected.add((None, None, "country_count", countries))
     got = [(r.page_id, r.row_ord, r.check, r.found) for r in mp.gazetteer_checks(spark, d).collect()]
     assert len(got) == len(set(got)) and set(got) == expected
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_row_counts_equal_tag_counts(spark, which, sf001, odd_dir):
+    # The given pages hold flat tables (no nesting), so counting tags per table is exact for them.
+    import re
+
+    d = sf001 if which == "sf0.01" else odd_dir
+    got = {}
+    for r in mp.wiki_table_rows(spark, d).collect():
+        got[r.page_id] = got.get(r.page_id, 0) + 1
+    for page_id, html in duck(d).execute("SELECT page_id, html FROM geo_pages").fetchall():
+        tables = re.findall(r'<table[^>]*class="[^"]*\bwikitable\b[^"]*"[^>]*>(.*?)</table>', html, re.S)
+        rows = sum(len(re.findall(r"<tr[\s>]", t)) for t in tables)
+        groups = sum(max(len(re.findall(r"<(?:tbody|thead|tfoot)[\s>]", t)), 1) for t in tables)
+        assert got.get(page_id, 0) == rows - groups
