@@ -13,7 +13,8 @@ linked documents must have in common:
    of the first quarter of theirs; documents that share too few of it with any other can't
    link and drop out.
 2. For each shared shingle one of its documents is the pivot, and its region are the others.
-   Distances to pivots are exact. Most near-duplicates are linked by then.
+   Most near-duplicates are linked to a pivot. Parities of shingle counts bound a distance from
+   below, so only pairs that may link are compared in full.
 3. Regions that still hold documents of different groups are joined recursively: documents
    outside the pivot's group become new pivots and meet those inside their distance window.
 
@@ -26,7 +27,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrapulse.functions import ship_with_tasks
@@ -41,7 +42,7 @@ PREFIX = 0.25
 # Shingles in over one in a hundred of so many documents come last in the order.
 SAMPLE = 5_000
 # New pivots that one region gets in one turn.
-PIVOTS = 32
+PIVOTS = 256
 
 
 def shingles(text: bytes) -> np.ndarray:
@@ -78,22 +79,35 @@ def _prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     return map_texts(docs.select("text"), run, "shingle long, set long, salt int")
 
 
-def _prefix(size: Column) -> Column:
-    return F.least(size, F.ceil(size * PREFIX) + 1)
+def parities(found: np.ndarray) -> bytes:
+    """For each of at least twice as many slots as there are shingles, whether an odd number of them falls into it."""
+    slots = 1 << max(6, int(2 * len(found) - 1).bit_length())
+    odd = np.bincount((found & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
 
-def _may_link(a: Column, b: Column, shared: Column) -> Column:
-    """Whether sets of sizes ``a`` and ``b`` can link if the first parts share ``shared`` shingles."""
-    overlap = F.ceil(SIMILARITY * (a + b) / F.lit(100.0 + SIMILARITY) - 1e-9)
-    return shared >= F.least(_prefix(a) - a, _prefix(b) - b) + overlap
+def least_difference(x: bytes, y: bytes) -> int:
+    """Two sets differ in at least so many shingles: each slot whose parities differ holds one."""
+    size = min(len(x), len(y))
+    folded = []
+    for bits in (x, y):
+        number = int.from_bytes(bits, "little")
+        for half in (len(bits) >> i for i in range(1, (len(bits) // size).bit_length())):
+            number = (number >> 8 * half) ^ (number & ((1 << 8 * half) - 1))
+        folded.append(number)
+    return (folded[0] ^ folded[1]).bit_count()
 
 
-def _distances(pairs: DataFrame, parts: DataFrame, texts: DataFrame) -> DataFrame:
-    """``a``, ``b`` and their distance for those ``pairs`` that can link by the shingles they share in ``parts``."""
-    sized = parts.select("shingle", "set", "size")
-    both = pairs.join(sized.toDF("shingle", "a", "size_a"), "a").join(sized.toDF("shingle", "b", "size_b"), ["shingle", "b"])
-    likely = both.groupBy("a", "b", "size_a", "size_b").agg(F.count("*").alias("shared")).where(_may_link(F.col("size_a"), F.col("size_b"), F.col("shared")))
-    likely = store(likely.select("a", "b"), "likely-pairs")
+def _distances(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
+    """``a``, ``b``, shingles in both and in either, for those ``pairs`` whose parities allow a link."""
+    both = pairs.join(sketches.toDF("a", "size_a", "odd_a"), "a").join(sketches.toDF("b", "size_b", "odd_b"), "b")
+
+    def near(batch: pa.RecordBatch) -> dict:
+        most = (100 - SIMILARITY) * (batch["size_a"].to_numpy() + batch["size_b"].to_numpy()) / (100 + SIMILARITY)
+        keep = [least_difference(x, y) <= m + 1e-6 for x, y, m in zip(batch["odd_a"].to_pylist(), batch["odd_b"].to_pylist(), most)]
+        return {n: batch[n].filter(pa.array(keep, pa.bool_())) for n in ("a", "b")}
+
+    likely = store(map_texts(both, near, "a long, b long"), "likely-pairs")
     with_texts = likely.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
 
     def run(batch: pa.RecordBatch) -> dict:
@@ -129,14 +143,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = store(first.where("low <> high or salt > 0").select("shingle", "set").distinct(), "shared-shingles")
     enough = shared.groupBy("set").agg(F.count("*").alias("n")).join(sets, "set").where(F.col("n") >= (PREFIX - 1 + SIMILARITY / 100) * F.col("size") - 1e-9)
     near = store(enough.select("set", "size", "doc_id"), "near-sets")
-    parts = store(shared.join(near.drop("doc_id"), "set"), "regions")
+    parts = store(shared.join(near.select("set"), "set"), "regions")
     texts = store(docs.join(near.select("set", "doc_id"), "doc_id").dropDuplicates(["set"]).select("set", "text"), "near-texts")
 
+    def sketch(batch: pa.RecordBatch) -> dict:
+        found = [shingles(t) for t in raw(batch["text"])]
+        return {"set": batch["set"], "size": list(map(len, found)), "odd": list(map(parities, found))}
+
+    sketches = store(map_texts(texts, sketch, "set long, size long, odd binary"), "parities")
+
     # 2. Each shared shingle's first set is its pivot.
     pivots = store(parts.groupBy("shingle").agg(F.min("set").alias("pivot")), "pivots")
-    region = parts.join(pivots, "shingle")
-    pairs = region.where("set <> pivot").select(F.col("set").alias("a"), F.col("pivot").alias("b")).distinct()
-    to_pivot = _distances(pairs, parts, texts)
+    region = parts.join(pivots, "shingle").where("set <> pivot")
+    pairs = region.select(F.col("set").alias("a"), F.col("pivot").alias("b")).distinct()
+    to_pivot = _distances(pairs, sketches, texts)
     linked = F.expr(f"100 * common >= {SIMILARITY} * united")
     links = to_pivot.where(linked).select("a", "b")
     distance = (1 - F.col("common") / F.col("united")).alias("distance")
@@ -157,7 +177,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         window = F.coalesce(F.abs(F.col("distance") - F.col("its_distance")) <= 1 - SIMILARITY / 100 + 1e-9, F.lit(True))
         pairs = labelled.join(other, "shingle").where((F.col("group") != F.col("its_group")) & window)
         pairs = pairs.select(F.greatest("set", "pivot").alias("a"), F.least("set", "pivot").alias("b")).distinct()
-        links = links.union(_distances(pairs, parts, texts).where(linked).select("a", "b"))
+        links = links.union(_distances(pairs, sketches, texts).where(linked).select("a", "b"))
         region = store(labelled.join(chosen.select("shingle", "set"), ["shingle", "set"], "left_anti").select("shingle", "set", "distance"), "regions")
 
     grouped = members.join(groups.toDF("set", "root"), "set", "left").withColumn("group", F.coalesce("root", "set"))
