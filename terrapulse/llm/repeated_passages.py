@@ -30,10 +30,10 @@ from terrapulse.llm.texts import map_texts, raw, store, window_hashes, word_hash
 
 WINDOW = 50
 SEED_WORDS = 12
-# A bucket with packed strings of more texts than this is settled by aggregation.
-FULL_BUCKET = 2_000
 # Packed strings sorted together in one step of a task.
 SORT_ROWS = 20_000
+# A bucket that exceeds one step is settled by aggregation.
+FULL_BUCKET = SORT_ROWS
 NOTHING = hashlib.sha256(b"").hexdigest()
 
 
