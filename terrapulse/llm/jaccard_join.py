@@ -24,6 +24,8 @@ Documents with equal sets count as one throughout. Sets and shingles are told ap
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -41,8 +43,8 @@ SIMILARITY = 80
 PREFIX = 0.25
 # Shingles in over one in a hundred of so many documents come last in the order.
 SAMPLE = 5_000
-# New pivots that one region gets in one turn.
-PIVOTS = 256
+# New pivots that a region gets in the first turn; each further turn takes four times as many, as groups have grown together.
+PIVOTS = 8
 
 
 def shingles(text: bytes) -> np.ndarray:
@@ -164,7 +166,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     region = store(region.select("shingle", "set", "distance"), "regions")
 
     # 3. Regions whose sets aren't all in one group yet.
-    while True:
+    for turns in count():
         groups = components(links)
         labelled = region.join(groups.toDF("set", "root"), "set", "left").withColumn("group", F.coalesce("root", "set")).drop("root")
         mixed = labelled.groupBy("shingle").agg(F.min("group").alias("main"), F.max("group").alias("other")).where("main <> other")
@@ -172,7 +174,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         if labelled.isEmpty():
             break
         turn = Window.partitionBy("shingle").orderBy(F.xxhash64("set"), "set")
-        chosen = store(labelled.where("group <> main").withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= PIVOTS), "pivots")
+        chosen = store(labelled.where("group <> main").withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= PIVOTS * 4**turns), "pivots")
         other = chosen.select("shingle", F.col("set").alias("pivot"), F.col("group").alias("its_group"), F.col("distance").alias("its_distance"))
         window = F.coalesce(F.abs(F.col("distance") - F.col("its_distance")) <= 1 - SIMILARITY / 100 + 1e-9, F.lit(True))
         pairs = labelled.join(other, "shingle").where((F.col("group") != F.col("its_group")) & window)
