@@ -13,7 +13,8 @@ linked documents must have in common:
    of the first quarter of theirs; documents that share too few of it with any other can't
    link and drop out.
 2. For each shared shingle one of its documents is the pivot, and its region are the others.
-   Most near-duplicates are linked to a pivot. Parities of shingle counts bound a distance from
+   Most near-duplicates are linked to a pivot. Two documents meet only at shingles early enough
+   in both to be the first that they share. Parities of shingle counts bound a distance from
    below, so only pairs that may link are compared in full.
 3. Regions that still hold documents of different groups are joined recursively: documents
    outside the pivot's group become new pivots and meet those inside their distance window.
@@ -29,7 +30,7 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrapulse.functions import ship_with_tasks
@@ -67,18 +68,25 @@ def _frequent(docs: DataFrame) -> np.ndarray:
 
 
 def _prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``shingle``, ``set`` for the first part of each document's shingles; ``salt`` spreads frequent ones."""
+    """``shingle``, ``set`` and ``place`` for the first part of each document's shingles; ``salt`` spreads frequent ones."""
     def run(batch: pa.RecordBatch) -> dict:
-        first, sets, salts = [], [], []
+        first, sets, places, salts = [], [], [], []
         for i, found in enumerate(map(shingles, raw(batch["text"]))):
             often = np.isin(found, frequent)
             size = min(len(found), int(np.ceil(PREFIX * len(found))) + 1)
             first.append(np.concatenate([found[~often], found[often]])[:size])
             sets.append(np.full(size, set_key(found) or 0, np.int64))
+            places.append(np.arange(size))
             salts.append(np.where(np.arange(size) < (~often).sum(), 0, 1 + i % 255))
-        return {n: np.concatenate(x) if x else [] for n, x in (("shingle", [f.view(np.int64) for f in first]), ("set", sets), ("salt", salts))}
+        return {n: np.concatenate(x) if x else [] for n, x in (("shingle", [f.view(np.int64) for f in first]), ("set", sets), ("place", places), ("salt", salts))}
 
-    return map_texts(docs.select("text"), run, "shingle long, set long, salt int")
+    return map_texts(docs.select("text"), run, "shingle long, set long, place int, salt int")
+
+
+def _may_start(size: Column, place: Column, other_size: Column, other_place: Column) -> Column:
+    """Whether a shingle at these places, counted from 0, can be the first that two linked sets share."""
+    overlap = SIMILARITY * (size + other_size) / F.lit(100.0 + SIMILARITY) - 1e-9
+    return F.least(size - place, other_size - other_place) >= overlap
 
 
 def parities(found: np.ndarray) -> bytes:
@@ -142,10 +150,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     # 1. Shingles that two sets or more have in their first parts, and documents with enough of them.
     block = Window.partitionBy("shingle", "salt")
     first = _prefixes(docs, _frequent(docs)).withColumns({"low": F.min("set").over(block), "high": F.max("set").over(block)})
-    shared = store(first.where("low <> high or salt > 0").select("shingle", "set").distinct(), "shared-shingles")
+    shared = store(first.where("low <> high or salt > 0").select("shingle", "set", "place").distinct(), "shared-shingles")
     enough = shared.groupBy("set").agg(F.count("*").alias("n")).join(sets, "set").where(F.col("n") >= (PREFIX - 1 + SIMILARITY / 100) * F.col("size") - 1e-9)
     near = store(enough.select("set", "size", "doc_id"), "near-sets")
-    parts = store(shared.join(near.select("set"), "set"), "regions")
+    parts = shared.join(near.drop("doc_id"), "set")
+    parts = store(parts.where(_may_start(F.col("size"), F.col("place"), SIMILARITY / 100 * F.col("size"), F.lit(0))), "regions")
     texts = store(docs.join(near.select("set", "doc_id"), "doc_id").dropDuplicates(["set"]).select("set", "text"), "near-texts")
 
     def sketch(batch: pa.RecordBatch) -> dict:
@@ -155,15 +164,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketches = store(map_texts(texts, sketch, "set long, size long, odd binary"), "parities")
 
     # 2. Each shared shingle's first set is its pivot.
-    pivots = store(parts.groupBy("shingle").agg(F.min("set").alias("pivot")), "pivots")
-    region = parts.join(pivots, "shingle").where("set <> pivot")
-    pairs = region.select(F.col("set").alias("a"), F.col("pivot").alias("b")).distinct()
+    pivots = store(parts.groupBy("shingle").agg(F.min(F.struct("set", "place", "size")).alias("first")), "pivots")
+    region = parts.join(pivots, "shingle").withColumn("pivot", F.col("first.set")).where("set <> pivot")
+    pairs = region.where(_may_start(F.col("size"), F.col("place"), F.col("first.size"), F.col("first.place"))).select(F.col("set").alias("a"), F.col("pivot").alias("b")).distinct()
     to_pivot = _distances(pairs, sketches, texts)
     linked = F.expr(f"100 * common >= {SIMILARITY} * united")
     links = to_pivot.where(linked).select("a", "b")
     distance = (1 - F.col("common") / F.col("united")).alias("distance")
     region = region.join(to_pivot.select(F.col("a").alias("set"), F.col("b").alias("pivot"), distance), ["set", "pivot"], "left")
-    region = store(region.select("shingle", "set", "distance"), "regions")
+    region = store(region.select("shingle", "set", "place", "size", "distance"), "regions")
 
     # 3. Regions whose sets aren't all in one group yet.
     for turns in count():
@@ -175,12 +184,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             break
         turn = Window.partitionBy("shingle").orderBy(F.xxhash64("set"), "set")
         chosen = store(labelled.where("group <> main").withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= PIVOTS * 4**turns), "pivots")
-        other = chosen.select("shingle", F.col("set").alias("pivot"), F.col("group").alias("its_group"), F.col("distance").alias("its_distance"))
+        other = chosen.select("shingle", F.col("set").alias("pivot"), F.col("group").alias("its_group"), F.col("distance").alias("its_distance"), F.col("place").alias("its_place"), F.col("size").alias("its_size"))
         window = F.coalesce(F.abs(F.col("distance") - F.col("its_distance")) <= 1 - SIMILARITY / 100 + 1e-9, F.lit(True))
-        pairs = labelled.join(other, "shingle").where((F.col("group") != F.col("its_group")) & window)
+        pairs = labelled.join(other, "shingle").where((F.col("group") != F.col("its_group")) & window & _may_start(F.col("size"), F.col("place"), F.col("its_size"), F.col("its_place")))
         pairs = pairs.select(F.greatest("set", "pivot").alias("a"), F.least("set", "pivot").alias("b")).distinct()
         links = links.union(_distances(pairs, sketches, texts).where(linked).select("a", "b"))
-        region = store(labelled.join(chosen.select("shingle", "set"), ["shingle", "set"], "left_anti").select("shingle", "set", "distance"), "regions")
+        region = store(labelled.join(chosen.select("shingle", "set"), ["shingle", "set"], "left_anti").select("shingle", "set", "place", "size", "distance"), "regions")
 
     grouped = members.join(groups.toDF("set", "root"), "set", "left").withColumn("group", F.coalesce("root", "set"))
     grouped = store(grouped, "grouped-sets")
