@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Optional sign, then ASCII digits only. Java regexes treat \d as ASCII.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# Optional sign, then ASCII digits only. \z is the very end; $ would also match before a final newline.
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Date, 'T' or one space, time, then an optional fraction of 1 to 6 digits.
-LENIENT_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?$"
+LENIENT_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 # The record layout's only accepted form: yyyy-MM-dd'T'HH:mm:ss.SSS.
-STRICT_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}$"
+STRICT_TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -35,7 +35,7 @@ def strict_long(c: Column | str) -> Column:
 def strict_int(c: Column | str) -> Column:
     """ASCII digits within the 32-bit range as an int, else NULL (no sign)."""
     c = _col(c)
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("int"))
+    return F.when(c.rlike(r"^[0-9]+\z"), c.try_cast("int"))
 
 
 def is_long_text(c: Column | str) -> Column:

@@ -64,6 +64,7 @@ class Element:
 class _TreeBuilder(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
+        self.after_comment = False  # a comment ends a text node
         self.root = Element("#document", (), None)
         self.stack = [self.root]
 
@@ -102,9 +103,13 @@ class _TreeBuilder(HTMLParser):
                 del self.stack[i:]
                 return
 
+    def handle_comment(self, data):
+        self.after_comment = True
+
     def handle_data(self, data):
         children = self.stack[-1].children
-        if children and isinstance(children[-1], str):
+        parted, self.after_comment = self.after_comment, False
+        if children and isinstance(children[-1], str) and not parted:
             children[-1] += data
         else:
             children.append(data)

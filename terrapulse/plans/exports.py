@@ -82,8 +82,8 @@ def write_stacked_report(parts: list[DataFrame], path: str) -> None:
     for i, p in enumerate(parts):
         p = p.select("country", "year", "quarter", "count").withColumn("_part", F.lit(i))
         tagged = p if tagged is None else tagged.unionByName(p)
-    ordered = tagged.orderBy("_part", F.col("country").asc_nulls_first(), "year", "quarter").drop("_part")
-    to_tsv_lines(ordered).coalesce(1).write.mode("overwrite").text(path)
+    ordered = tagged.repartition(1).sortWithinPartitions("_part", F.col("country").asc_nulls_first(), "year", "quarter").drop("_part")
+    to_tsv_lines(ordered).write.mode("overwrite").text(path)
 
 
 def load_report_file(spark: SparkSession, path: str) -> DataFrame:

@@ -13,10 +13,13 @@ from terrapulse.functions.columns import parse_strict_timestamp
 from terrapulse.operators import activity as act
 from terrapulse.operators import validation as v
 from terrapulse.plans.inputs import SiteTables
-from terrapulse.sources.records import read_record_file, typed_by_position, write_record_file
-from terrapulse.sources.tables import run_dir
+from terrapulse.sources.mapping_file import read_mappings
+from terrapulse.sources.records import MIN_FIELDS, SEPARATOR, read_record_file, typed_by_position, write_record_file
+from terrapulse.sources.tables import cut_lineage, run_dir
 from terrapulse.sources.tsv import write_tsv
 
+KINDS = ("question", "answer", "comment")
+
 # Reference SQL for the checks that DuckDB can state (string_split keeps empty fields).
 _DUMP_SPLIT_SQL = """
 SELECT source, record, string_split(record, chr(1)) AS f, len(string_split(record, chr(1))) AS width,
@@ -195,7 +198,8 @@ def _paired_dump_activity(dump: DataFrame, mappings: DataFrame) -> tuple[DataFra
 def report_from_records(dump: DataFrame, mappings: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(sparse report, quarantine) from raw records.
 
-    Dates must be exactly ``yyyy-MM-ddTHH:mm:ss.SSS``; paired rows with another
+    Every unusable member, post and comment record is quarantined. Dates must be
+    exactly ``yyyy-MM-ddTHH:mm:ss.SSS``; paired rows with another
     date are quarantined instead of counted.
     """
     paired, quarantine = _paired_dump_activity(dump, mappings)
@@ -203,7 +207,7 @@ def report_from_records(dump: DataFrame, mappings: DataFrame) -> tuple[DataFrame
     bad_dates = dated.where(F.col("creation_date").isNull()).select("source", "record", F.lit("bad_date").alias("reason"))
     good = dated.where(F.col("creation_date").isNotNull())
     report = act.quarterly_counts(good, ["kind", "country"])
-    return report, quarantine.unionByName(bad_dates)
+    return report, quarantine.unionByName(v.typed_users(dump)[1]).unionByName(bad_dates)
 
 
 def dump_activity_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -264,4 +268,50 @@ def record_file_round_trip(spark: SparkSession, data_dir: str, out_dir: str | No
     out = run_dir(spark, "record_files", out_dir)
     write_record_file(act.map_users(t.users(), t.mappings()), f"{out}/users_mapped")
     records = read_record_file(spark, f"{out}/users_mapped")
-    return typed_by_position(records, [("id", "bigint"), ("country", "string")], exact=True, strict=True)
+    return typed_by_position(records, [("id", "bigint"), ("country", "string")], exact=True, strict=True, empty_text=True)
+
+
+def _kind_rows(paired: DataFrame) -> DataFrame:
+    """(kind, id, date, country) with id and date as they stand in the record."""
+    return paired.select("kind", F.split("record", SEPARATOR, -1)[0].alias("id"), F.col("date_text").alias("date"), "country")
+
+
+def write_kind_record_files(paired: DataFrame, path: str) -> None:
+    """One folder of (id, date, country) record files for each of questions, answers and comments."""
+    rows = _kind_rows(paired)
+    for kind in KINDS:
+        write_record_file(rows.where(F.col("kind") == kind).drop("kind"), f"{path}/{kind}")
+
+
+def read_kind_record_files(spark: SparkSession, path: str) -> DataFrame:
+    """(kind, id, date, country) from the folders that ``write_kind_record_files`` writes."""
+    text = [(name, "string") for name in ("id", "date", "country")]
+    parts = [typed_by_position(read_record_file(spark, f"{path}/{k}"), text, empty_text=True).select(F.lit(k).alias("kind"), "*") for k in KINDS]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def record_files_by_kind(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Raw activity with its author's country, as separate record files for each kind."""
+    t = SiteTables(spark, data_dir)
+    out = run_dir(spark, "record_files_by_kind", out_dir)
+    write_kind_record_files(_paired_dump_activity(t.dump(), t.mappings())[0], out)
+    return read_kind_record_files(spark, out)
+
+
+def report_from_record_files(spark: SparkSession, records_dir: str, mapping_file: str, out_dir: str | None = None) -> DataFrame:
+    """The sparse report from a dump as delivered: folders ``users``, ``posts`` and ``comments`` of record files.
+
+    Writes mapped members and the activity of each kind as record files, the quarantine,
+    and the report of each kind as escaped TSV.
+    """
+    out = run_dir(spark, "record_file_report", out_dir)
+    parts = [read_record_file(spark, f"{records_dir}/{s}").select(F.lit(s).alias("source"), "record") for s in MIN_FIELDS]
+    dump, mappings = parts[0].union(parts[1]).union(parts[2]), read_mappings(spark, mapping_file)
+    write_record_file(act.map_users(v.dump_members(dump), mappings).select("id", "country"), f"{out}/members")
+    write_kind_record_files(_paired_dump_activity(dump, mappings)[0], f"{out}/activity")
+    report, quarantine = report_from_records(dump, mappings)
+    write_tsv(quarantine, f"{out}/quarantine")
+    report = cut_lineage(report.select("kind", "country", "year", "quarter", "count"))
+    for kind in KINDS:
+        write_tsv(report.where(F.col("kind") == kind).drop("kind"), f"{out}/report/{kind}")
+    return report

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from terrapulse.functions.columns import with_quarter
 from terrapulse.operators import activity as act
 from terrapulse.operators.periods import in_calendar, report_grid, zero_fill
 from terrapulse.plans.inputs import SiteTables
@@ -180,19 +181,23 @@ def report_countries(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return _store(spark, df, f"{out}/countries", COUNTRIES_SCHEMA, "countries")
 
 
+def _author_quarters(t: SiteTables) -> DataFrame:
+    """(country, year, quarter) of mapped posts; each author meets the member table once per quarter."""
+    posted = with_quarter(t.posts()).where(F.col("owner_user_id").isNotNull()).select("owner_user_id", "year", "quarter").distinct()
+    return posted.join(_users_mapped_df(t).withColumnRenamed("id", "owner_user_id"), "owner_user_id")
+
+
 def observed_quarters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every (year, quarter) with a mapped post of any type, NULL date first, in order."""
     t = _tables(spark, data_dir)
-    pm = act.map_posts(t.posts(), _users_mapped_df(t))
-    q = pm.select(F.year("creation_date").alias("year"), F.quarter("creation_date").alias("quarter")).distinct()
+    q = _author_quarters(t).select("year", "quarter").distinct()
     return q.orderBy(F.col("year").asc_nulls_first(), F.col("quarter").asc_nulls_first())
 
 
 def active_quarters_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct quarters with a mapped post per country; a NULL date counts as one quarter."""
     t = _tables(spark, data_dir)
-    pm = act.map_posts(t.posts(), _users_mapped_df(t))
-    distinct = pm.select("country", F.year("creation_date").alias("y"), F.quarter("creation_date").alias("q")).distinct()
+    distinct = _author_quarters(t).select("country", "year", "quarter").distinct()
     return distinct.groupBy("country").agg(F.count(F.lit(1)).alias("quarters"))
 
 

@@ -44,11 +44,12 @@ def read_mappings(spark: SparkSession, path: str) -> DataFrame:
     """Reads the quoted mapping file with a fixed schema.
 
     Quoted fields may hold tabs and line breaks, so records may span lines. A
-    quoted empty field stays the empty string.
+    quoted empty field stays the empty string. Backslashes are always doubled in
+    the file, so a single one can stand for NULL and no real value reads as NULL.
     """
     raw = (
         spark.read.schema(MAPPINGS_SCHEMA)
-        .options(multiLine=True, mode="FAILFAST", emptyValue="", nullValue="\u0000", **_CSV_OPTIONS)
+        .options(multiLine=True, mode="FAILFAST", emptyValue="", nullValue="\\", **_CSV_OPTIONS)
         .csv(path)
     )
     return raw.select(*[_halve_backslashes(F.col(c)).alias(c) for c in ("location", "country")])
@@ -70,8 +71,8 @@ def read_mappings_last_tab(spark: SparkSession, path: str) -> DataFrame:
             F.raise_error(F.concat(F.lit("mapping line without a tab: "), F.col("value")))
         )
     )
-    key = F.regexp_extract("value", r"^(.*)\t([^\t]*)$", 1)
-    value = F.regexp_extract("value", r"^(.*)\t([^\t]*)$", 2)
+    key = F.regexp_extract("value", r"(?s)^(.*)\t([^\t]*)$", 1)
+    value = F.regexp_extract("value", r"(?s)^(.*)\t([^\t]*)$", 2)
 
     staged = checked.select(key.alias("k"), value.alias("v"))
     out = staged.select(

@@ -58,13 +58,15 @@ def read_record_file(spark: SparkSession, path: str) -> DataFrame:
 
 
 def typed_by_position(
-    records: DataFrame, columns: list[tuple[str, str]], exact: bool = True, strict: bool = True
+    records: DataFrame, columns: list[tuple[str, str]], exact: bool = True, strict: bool = True, empty_text: bool = False
 ) -> DataFrame:
     """Names record fields by position and casts them.
 
     ``columns`` lists (name, type) for fields 0, 1, ... A record whose width is
     not exactly (or, with ``exact=False``, at least) that many fields fails the
-    job when ``strict``, else it is dropped. Empty fields become NULL.
+    job when ``strict``, else it is dropped. Empty fields become
+    NULL; with ``empty_text``, for records whose text is never NULL, they stay the empty string in
+    text columns.
     """
     n = len(columns)
     split = split_records(records)
@@ -78,7 +80,7 @@ def typed_by_position(
     )
     return split.where(guard).select(
         *[
-            F.when(field(i) != "", field(i)).cast(dtype).alias(name)
+            (field(i) if empty_text and dtype == "string" else F.when(field(i) != "", field(i)).cast(dtype)).alias(name)
             for i, (name, dtype) in enumerate(columns)
         ]
     )

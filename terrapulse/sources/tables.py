@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +26,9 @@ def read_catalog_table(spark: SparkSession, name: str, columns: list[str] | None
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    Taken from ``spark.checkpoint.dir``. Where a session has none (a local run),
-    one is set under the session's warehouse folder, which is shared storage on
-    a cluster.
+    Taken from ``spark.checkpoint.dir``. Where a local session has none, one is set
+    under its warehouse folder; on a cluster, where that may be one machine's disk,
+    the setting is required.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     current = spark.sparkContext.getCheckpointDir()
@@ -37,6 +38,8 @@ def shared_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if current:
         return current.rstrip("/")
+    if not re.match(r"local(\[|$)", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
     chosen = f"{warehouse}/terrapulse-checkpoints"
     spark.sparkContext.setCheckpointDir(chosen)

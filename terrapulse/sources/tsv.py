@@ -69,16 +69,16 @@ def expose_table(spark: SparkSession, path: str, schema: StructType | str, name:
 def write_report(df: DataFrame, path: str, order: list[str], mode: str = "errorifexists") -> None:
     """Writes one sorted, headerless TSV file.
 
-    A single file is written by a single task, and coalescing the sorted ranges
-    into it also runs their sorts in that task; use it for reports bounded by
+    A single file is written by a single task, which sorts all rows last; use it for reports bounded by
     countries x quarters, not for tables that grow with the members. ``mode``
     defaults to failing on an existing path.
     """
-    ordered = df.orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    to_tsv_lines(ordered).coalesce(1).write.mode(mode).text(path)
+    ordered = df.repartition(1).sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order])
+    to_tsv_lines(ordered).write.mode(mode).text(path)
 
 
 def write_merged_report(df: DataFrame, path: str, order: list[str], files: int = 1) -> None:
     """Writes sorted TSV merged into ``files`` files, replacing earlier output (bounded reports)."""
-    ordered = df.orderBy(*[F.col(c).asc_nulls_first() for c in order])
-    to_tsv_lines(ordered).coalesce(files).write.mode("overwrite").text(path)
+    keys = [F.col(c).asc_nulls_first() for c in order]
+    dealt = df.repartition(1) if files == 1 else df.repartitionByRange(files, *keys)
+    to_tsv_lines(dealt.sortWithinPartitions(*keys)).write.mode("overwrite").text(path)

@@ -1,13 +1,11 @@
 """The sparse comment report, kept current while comments arrive as a stream.
 
-Comments are read from a folder of Parquet files as a stream, joined to the
-static member-to-country table and counted per (country, year, quarter). The
-running counts live in Spark's checkpointed state store, without a watermark,
-so a late comment is never dropped. Each micro-batch emits the keys it
-changed (update mode); ``foreachBatch`` replaces those keys' rows in the
-stored table and records the batch id, so a batch replayed after a restart
-rewrites the same version instead of counting twice. The checkpoint records
-source offsets, so a restart resumes where the last committed batch ended.
+Comments are read from a folder of Parquet files as a stream. Each micro-batch is first
+counted per author and quarter, so a prolific author is one row per quarter where the batch
+meets the member-to-country table. The batch's counts are then added to the stored table and
+its id is recorded with them, so a batch replayed after a restart adds nothing. No watermark
+is used and a late comment is never dropped. The checkpoint records source offsets: a
+restart resumes where the last committed batch ended.
 """
 
 from __future__ import annotations
@@ -24,31 +22,20 @@ REPORT_SCHEMA = "country string, year int, quarter int, count bigint"
 KEYS = ["country", "year", "quarter"]
 
 
-def comment_counts_stream(comments: DataFrame, user_countries: DataFrame) -> DataFrame:
-    """Streaming (country, year, quarter, count) of comments paired with mapped members."""
-    authored = comments.select("creation_date", F.col("user_id").alias("owner_user_id")).where(
-        F.col("owner_user_id").isNotNull()
-    )
-    members = user_countries.select(F.col("id").alias("owner_user_id"), "country")
-    paired = with_quarter(authored.join(members, "owner_user_id"))
-    return paired.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("count"))
+def comment_batch_counts(comments: DataFrame, user_countries: DataFrame) -> DataFrame:
+    """(country, year, quarter, count) of a batch of comments paired with mapped members."""
+    authored = with_quarter(comments.where(F.col("user_id").isNotNull()))
+    by_author = authored.groupBy("user_id", "year", "quarter").agg(F.count(F.lit(1)).alias("n"))
+    members = user_countries.select(F.col("id").alias("user_id"), "country")
+    return by_author.join(members, "user_id").groupBy(*KEYS).agg(F.sum("n").alias("count"))
 
 
-def _upsert(table: VersionedTable, query_id: str):
-    def apply(updates: DataFrame, batch_id: int) -> None:
+def _add_to(table: VersionedTable, user_countries: DataFrame, query_id: str):
+    def apply(comments: DataFrame, batch_id: int) -> None:
         tag = f"{query_id}:{batch_id}"
-        if table.applied(tag):
-            return
-        updates = updates.persist()
-        current = table.read(REPORT_SCHEMA)
-        # NULL quarters are keys too, so rows are matched null-safely.
-        kept = current.alias("c").join(
-            updates.select(*KEYS).alias("u"),
-            [F.col(f"c.{k}").eqNullSafe(F.col(f"u.{k}")) for k in KEYS], "left_anti",
-        )
-        merged = kept.unionByName(updates.select(*KEYS, F.col("count").cast("long")))
-        table.commit(merged, tag)
-        updates.unpersist()
+        if not table.applied(tag):
+            both = table.read(REPORT_SCHEMA).unionByName(comment_batch_counts(comments, user_countries))
+            table.commit(both.groupBy(*KEYS).agg(F.sum("count").alias("count")), tag)
 
     return apply
 
@@ -73,11 +60,10 @@ def start_comment_counts(
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source_dir)
     )
-    counts = comment_counts_stream(comments, user_countries)
     writer = (
-        counts.writeStream.outputMode("update")
+        comments.writeStream
         .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_upsert(VersionedTable(spark, table_dir), query_id or checkpoint_dir))
+        .foreachBatch(_add_to(VersionedTable(spark, table_dir), user_countries, query_id or checkpoint_dir))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

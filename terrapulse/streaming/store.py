@@ -34,22 +34,15 @@ class VersionedTable:
         self.ledger_path = f"{self.root}/ledger"
 
     def ledger(self) -> DataFrame:
-        if not _exists(self.spark, f"{self.ledger_path}/_SUCCESS"):
+        if not _exists(self.spark, self.ledger_path):
             return self.spark.createDataFrame([], LEDGER_SCHEMA)
         return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.ledger_path)
 
-    def _head(self) -> tuple[int | None, set[str]]:
-        # The ledger has one row per applied batch: a small, bounded read.
-        rows = self.ledger().collect()
-        if not rows:
-            return None, set()
-        return max(r["version"] for r in rows), {r["batch_id"] for r in rows}
-
     def current_version(self) -> int | None:
-        return self._head()[0]
+        return self.ledger().agg(F.max("version")).first()[0]
 
     def applied(self, batch_id: str) -> bool:
-        return batch_id in self._head()[1]
+        return not self.ledger().where(F.col("batch_id") == batch_id).isEmpty()
 
     def read(self, schema: str | None = None) -> DataFrame:
         version = self.current_version()
@@ -62,9 +55,9 @@ class VersionedTable:
 
     def commit(self, df: DataFrame, batch_id: str) -> bool:
         """Writes ``df`` as the next version and records ``batch_id``; False when already applied."""
-        version, applied = self._head()
-        if batch_id in applied:
+        if self.applied(batch_id):
             return False
+        version = self.current_version()
         nxt = 0 if version is None else version + 1
         df.write.mode("overwrite").parquet(f"{self.root}/versions/{nxt}")
         entry = self.spark.createDataFrame([(batch_id, nxt)], LEDGER_SCHEMA)

@@ -155,3 +155,36 @@ def test_location_export_parts_hold_the_global_order(spark, sf001):
     assert counts == sorted(counts, reverse=True)
     df = spark.read.parquet(f"{sf001}/site_users.parquet")
     assert len(lines) == df.select("location").distinct().count()
+
+
+def test_unusual_text_survives_the_mapping_file(spark, tmp_path):
+    from terrapulse.sources.mapping_file import read_mappings, read_mappings_last_tab, write_mappings
+
+    # Made-up places with separators and control characters that readers tend to lose.
+    rows = [("\u0000", "A"), ("\\", "B"), ("a\u0085b", "C"), ("a b", "D"), ("", "E")]
+    write_mappings(spark.createDataFrame(rows, "location string, country string"), f"{tmp_path}/m")
+    assert sorted(map(tuple, read_mappings(spark, f"{tmp_path}/m").collect())) == sorted(rows)
+    by_line = {r["country"]: r["location"] for r in read_mappings_last_tab(spark, f"{tmp_path}/m").collect()}
+    assert by_line["C"] == "a\u0085b" and by_line["D"] == "a b"
+
+
+def test_one_file_reports_are_in_order(spark, tmp_path):
+    from terrapulse.sources.tsv import write_report
+
+    rows = [(f"c{i * 7919 % 500:03d}", i) for i in range(500)]
+    write_report(spark.createDataFrame(rows, "country string, n int").repartition(8), f"{tmp_path}/r", ["country"])
+    lines = [line for f in (tmp_path / "r").glob("part-*") for line in f.read_text().splitlines()]
+    assert len(lines) == 500 and lines == sorted(lines)
+
+
+def test_city_file_keeps_odd_text(spark, tmp_path):
+    from terrapulse.sources.cities import read_cities
+
+    # A made-up record with every character that needs quoting.
+    (tmp_path / "c.csv").write_text(
+        'city,city_ascii,lat,lng,country,iso2,iso3,admin_name,capital,population,id\n'
+        '" A, ""b""\\\n c ","","1.5","-2","X","","XX","","","","7"\n'
+    )
+    assert [tuple(r) for r in read_cities(spark, f"{tmp_path}/c.csv").collect()] == [
+        (' A, "b"\\\n c ', "", 1.5, -2.0, "X", "", "XX", "", None, None, 7)
+    ]

@@ -68,3 +68,16 @@ def test_mapping_refresh_appends_only_new_locations(spark):
     assert sorted(map(tuple, out.collect())) == [("Lima, Peru", "Peru"), ("Oslo", "Norway")]
     assert before <= set(os.listdir(path))
     assert act.report_countries(out).count() == 2
+
+
+def test_ledger_works_without_success_files(spark):
+    root = tempfile.mkdtemp(prefix="terrapulse-ledger-")
+    name = "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    conf.set(name.removeprefix("spark.hadoop."), "false")
+    try:
+        table = VersionedTable(spark, root)
+        assert table.commit(spark.range(3), "a") and not table.commit(spark.range(9), "a")
+        assert VersionedTable(spark, root).read().count() == 3
+    finally:
+        conf.set(name.removeprefix("spark.hadoop."), "true")

@@ -124,3 +124,20 @@ def test_typed_tables_keep_repeats_and_null_markers(spark, dump):
     comments, _ = v.typed_comments(dump)
     by_id = {r.id: r.user_id for r in comments.collect()}
     assert by_id[22] is None and by_id[23] is None and by_id[24] == -1
+
+
+def test_ids_and_dates_that_end_in_a_newline_are_rejected(spark):
+    from terrapulse.functions.columns import parse_strict_timestamp, parse_timestamp, strict_int, strict_long
+
+    df = spark.createDataFrame([("12\n", "2020-01-02T03:04:05.678\n"), ("12", "2020-01-02T03:04:05.678")], "id string, at string")
+    got = df.select(strict_long("id"), strict_int("id"), parse_timestamp("at"), parse_strict_timestamp("at")).collect()
+    assert tuple(got[0]) == (None,) * 4 and None not in tuple(got[1])
+
+
+def test_report_quarantines_unusable_members(spark):
+    from terrapulse.plans.raw import report_from_records
+
+    # Made-up records: a member with a bad id and one that is too short.
+    dump = spark.createDataFrame([("users", "\x01".join(["abc", *["x"] * 13])), ("users", "1\x01x")], "source string, record string")
+    _, quarantine = report_from_records(dump, spark.createDataFrame([], "location string, country string"))
+    assert sorted(r["reason"] for r in quarantine.collect()) == ["bad_id", "short_record"]
