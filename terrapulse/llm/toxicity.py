@@ -63,19 +63,20 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, ste
     if not toxic or not unlabelled:
         return ToxicityModel(weights, -10.0)
     docs = toxic + unlabelled
-    flat, lengths = np.concatenate(docs).astype(np.int64), np.array([len(d) for d in docs])
-    row = np.repeat(np.arange(len(docs)), lengths)
     is_toxic = np.arange(len(docs)) < len(toxic)
-    count = np.bincount(flat, minlength=1 << BITS)
-    in_toxic = np.bincount(flat[is_toxic[row]], minlength=1 << BITS)
+    in_toxic, count = np.zeros(1 << BITS, np.int32), np.zeros(1 << BITS, np.int32)
+    for found in toxic:
+        in_toxic[found] += 1
+    for found in docs:
+        count[found] += 1
     share = count / len(docs)
     error = np.sqrt(share * (1 - share) * (1 / len(toxic) + 1 / len(unlabelled))) + 1e-12
     apart = np.abs(in_toxic / len(toxic) - (count - in_toxic) / len(unlabelled)) / error
     kept = np.flatnonzero((count >= LEAST_TEXTS) & (apart >= LEAST_ERRORS))
     at = np.full(1 << BITS, -1)
     at[kept] = np.arange(len(kept))
-    used = at[flat] >= 0
-    column, row = at[flat[used]], row[used]
+    columns = [c[c >= 0] for c in (at[found] for found in docs)]
+    column, row = np.concatenate(columns), np.repeat(np.arange(len(docs)), list(map(len, columns)))
     w, bias = np.zeros(len(kept) + 1), np.zeros(len(docs))
     w[-1] = np.log(prior / (1 - prior))
     mean, square = np.zeros_like(w), np.zeros_like(w)
