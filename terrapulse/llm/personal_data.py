@@ -32,9 +32,10 @@ DIGIT = re.compile(r"[0-9]")
 # A word that may be an identifier: a digit, and at least five letters, digits or joining marks.
 IDENTIFIER = re.compile(r"(?=\S*[0-9])[\w@#./+-]{4,}\w")
 
-# A pattern needs so many different seeds; the most frequent ones up to this number take part.
+# A pattern needs so many different seeds, and at least this share of all of them. The share
+# bounds the number of patterns (here by 1,000) however large the corpus is.
 LEAST_SEEDS = 3
-MOST_PATTERNS = 1_000
+LEAST_SHARE = 0.001
 LEAST_TRUST = 0.6
 TURNS = 3
 
@@ -97,8 +98,8 @@ def learn_patterns(docs: DataFrame) -> set[tuple[str, str]]:
     """Trusted patterns of a corpus: pairs of lower-cased words."""
     pattern = ["first", "second"]
     seeds = store(map_texts(docs.select("text"), _seeds, "first string, second string, instance string").distinct(), "seed-contexts")
-    frequent = seeds.groupBy(*pattern).agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_SEEDS)
-    candidates = {(r[0], r[1]) for r in frequent.orderBy(F.desc("n"), *pattern).limit(MOST_PATTERNS).collect()}
+    frequent = seeds.groupBy(*pattern).count().where(F.col("count") >= max(LEAST_SEEDS, LEAST_SHARE * seeds.count()))
+    candidates = {(r[0], r[1]) for r in frequent.select(*pattern).collect()}
     if not candidates:
         return set()
 
