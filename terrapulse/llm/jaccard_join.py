@@ -188,7 +188,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         window = F.coalesce(F.abs(F.col("distance") - F.col("its_distance")) <= 1 - SIMILARITY / 100 + 1e-9, F.lit(True))
         pairs = labelled.join(other, "shingle").where((F.col("group") != F.col("its_group")) & window & _may_start(F.col("size"), F.col("place"), F.col("its_size"), F.col("its_place")))
         pairs = pairs.select(F.greatest("set", "pivot").alias("a"), F.least("set", "pivot").alias("b")).distinct()
-        links = links.union(_distances(pairs, sketches, texts).where(linked).select("a", "b"))
+        links = groups.toDF("a", "b").union(_distances(pairs, sketches, texts).where(linked).select("a", "b"))
         region = store(labelled.join(chosen.select("shingle", "set"), ["shingle", "set"], "left_anti").select("shingle", "set", "place", "size", "distance"), "regions")
 
     grouped = members.join(groups.toDF("set", "root"), "set", "left").withColumn("group", F.coalesce("root", "set"))
