@@ -46,6 +46,8 @@ PREFIX = 0.25
 SAMPLE = 5_000
 # New pivots that a region gets in the first turn; each further turn takes four times as many, as groups have grown together.
 PIVOTS = 8
+# 64-bit numbers with parities that documents carry into a region, so that most pairs too far apart are never made.
+CARRIED = 8
 
 
 def shingles(text: bytes) -> np.ndarray:
@@ -89,9 +91,9 @@ def _may_start(size: Column, place: Column, other_size: Column, other_place: Col
     return F.least(size - place, other_size - other_place) >= overlap
 
 
-def parities(found: np.ndarray) -> bytes:
-    """For each of at least twice as many slots as there are shingles, whether an odd number of them falls into it."""
-    slots = 1 << max(6, int(2 * len(found) - 1).bit_length())
+def parities(found: np.ndarray, slots: int | None = None) -> bytes:
+    """For each slot, at least twice as many as there are shingles unless given, whether an odd number of them falls into it."""
+    slots = slots or 1 << max(6, int(2 * len(found) - 1).bit_length())
     odd = np.bincount((found & np.uint64(slots - 1)).astype(np.int64), minlength=slots) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
 
@@ -108,6 +110,12 @@ def least_difference(x: bytes, y: bytes) -> int:
     return (folded[0] ^ folded[1]).bit_count()
 
 
+def _may_link(size: Column, carried: Column, other_size: Column, other_carried: Column) -> Column:
+    """Whether carried parities allow a link; those of long documents always do."""
+    differ = sum((F.bit_count(carried[i].bitwiseXOR(other_carried[i])) for i in range(CARRIED)), F.lit(0))
+    return differ <= (100 - SIMILARITY) * (size + other_size) / F.lit(100.0 + SIMILARITY) + 1e-6
+
+
 def _distances(pairs: DataFrame, sketches: DataFrame, texts: DataFrame) -> DataFrame:
     """``a``, ``b``, shingles in both and in either, for those ``pairs`` whose parities allow a link."""
     both = pairs.join(sketches.toDF("a", "size_a", "odd_a"), "a").join(sketches.toDF("b", "size_b", "odd_b"), "b")
@@ -159,9 +167,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     def sketch(batch: pa.RecordBatch) -> dict:
         found = [shingles(t) for t in raw(batch["text"])]
-        return {"set": batch["set"], "size": list(map(len, found)), "odd": list(map(parities, found))}
+        carried = [np.frombuffer(parities(f, 64 * CARRIED), "<i8") for f in found]
+        return {"set": batch["set"], "size": list(map(len, found)), "odd": list(map(parities, found)), "carried": carried}
 
-    sketches = store(map_texts(texts, sketch, "set long, size long, odd binary"), "parities")
+    sketches = store(map_texts(texts, sketch, "set long, size long, odd binary, carried array<long>"), "parities")
+    carried, sketches = sketches.select("set", "carried"), sketches.drop("carried")
 
     # 2. Each shared shingle's first set is its pivot.
     pivots = store(parts.groupBy("shingle").agg(F.min(F.struct("set", "place", "size")).alias("first")), "pivots")
@@ -179,14 +189,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         groups = components(links)
         labelled = region.join(groups.toDF("set", "root"), "set", "left").withColumn("group", F.coalesce("root", "set")).drop("root")
         mixed = labelled.groupBy("shingle").agg(F.min("group").alias("main"), F.max("group").alias("other")).where("main <> other")
-        labelled = store(labelled.join(store(mixed.drop("other"), "mixed-regions"), "shingle"), "mixed-regions")
+        labelled = store(labelled.join(store(mixed.drop("other"), "mixed-regions"), "shingle").join(carried, "set"), "mixed-regions")
         if labelled.isEmpty():
             break
         turn = Window.partitionBy("shingle").orderBy(F.xxhash64("set"), "set")
         chosen = store(labelled.where("group <> main").withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= PIVOTS * 4**turns), "pivots")
-        other = chosen.select("shingle", F.col("set").alias("pivot"), F.col("group").alias("its_group"), F.col("distance").alias("its_distance"), F.col("place").alias("its_place"), F.col("size").alias("its_size"))
+        other = chosen.select("shingle", F.col("set").alias("pivot"), F.col("group").alias("its_group"), F.col("distance").alias("its_distance"), F.col("place").alias("its_place"), F.col("size").alias("its_size"), F.col("carried").alias("its_carried"))
         window = F.coalesce(F.abs(F.col("distance") - F.col("its_distance")) <= 1 - SIMILARITY / 100 + 1e-9, F.lit(True))
-        pairs = labelled.join(other, "shingle").where((F.col("group") != F.col("its_group")) & window & _may_start(F.col("size"), F.col("place"), F.col("its_size"), F.col("its_place")))
+        window &= _may_start(F.col("size"), F.col("place"), F.col("its_size"), F.col("its_place")) & _may_link(F.col("size"), F.col("carried"), F.col("its_size"), F.col("its_carried"))
+        pairs = labelled.join(other, "shingle").where((F.col("group") != F.col("its_group")) & window)
         pairs = pairs.select(F.greatest("set", "pivot").alias("a"), F.least("set", "pivot").alias("b")).distinct()
         links = groups.toDF("a", "b").union(_distances(pairs, sketches, texts).where(linked).select("a", "b"))
         region = store(labelled.join(chosen.select("shingle", "set"), ["shingle", "set"], "left_anti").select("shingle", "set", "place", "size", "distance"), "regions")
