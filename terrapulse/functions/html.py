@@ -127,14 +127,14 @@ def fragments(cell: Element) -> list[str]:
     return [c if isinstance(c, str) else c.text() for c in cell.children]
 
 
-def country_table_rows(html: str) -> list[list[list[str]]]:
+def country_table_rows(page: str | Element) -> list[list[list[str]]]:
     """Data rows of ``div.mw-parser-output > table.wikitable`` tables, in document order.
 
     A row is every ``tr`` in such a table that is not the first element child
     of its parent; it becomes one fragment list per ``td`` child (``th`` cells
     are ignored).
     """
-    root = parse(html)
+    root = page if isinstance(page, Element) else parse(page)
     rows, seen = [], set()
     for node in root.iter():
         if node.tag != "table" or "wikitable" not in node.classes:
@@ -157,9 +157,9 @@ def _strip(text: str) -> str:
     return text.strip()
 
 
-def name_list_cells(html: str, column: int = 2) -> list[str]:
+def name_list_cells(page: str | Element, column: int = 2) -> list[str]:
     """The stripped text of the ``column``-th ``td`` of each ``tr`` in ``table.table tbody``."""
-    root = parse(html)
+    root = page if isinstance(page, Element) else parse(page)
     names, seen = [], set()
     for table in root.iter():
         if table.tag != "table" or "table" not in table.classes:
@@ -177,32 +177,16 @@ def name_list_cells(html: str, column: int = 2) -> list[str]:
     return names
 
 
-def table_rows_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``mapInPandas`` body: (page_id, html) -> (page_id, row_ord, cells)."""
+def page_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """``mapInPandas`` body: (page_id, html) -> (page_id, row_ord, cells, name), with either cells or a name."""
     for batch in batches:
-        out_page, out_ord, out_cells = [], [], []
+        out = []
         for page_id, html in zip(batch["page_id"], batch["html"]):
-            for i, cells in enumerate(country_table_rows(html)):
-                out_page.append(int(page_id))
-                out_ord.append(i)
-                out_cells.append(cells)
-        yield pd.DataFrame({"page_id": pd.Series(out_page, dtype="int64"),
-                            "row_ord": pd.Series(out_ord, dtype="int32"),
-                            "cells": pd.Series(out_cells, dtype="object")})
-
-
-def name_list_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """``mapInPandas`` body: (page_id, html) -> (page_id, row_ord, name)."""
-    for batch in batches:
-        out_page, out_ord, out_name = [], [], []
-        for page_id, html in zip(batch["page_id"], batch["html"]):
-            for i, name in enumerate(name_list_cells(html)):
-                out_page.append(int(page_id))
-                out_ord.append(i)
-                out_name.append(name)
-        yield pd.DataFrame({"page_id": pd.Series(out_page, dtype="int64"),
-                            "row_ord": pd.Series(out_ord, dtype="int32"),
-                            "name": pd.Series(out_name, dtype="object")})
+            root = parse(html)
+            out += [(page_id, i, cells, None) for i, cells in enumerate(country_table_rows(root))]
+            out += [(page_id, i, None, name) for i, name in enumerate(name_list_cells(root))]
+        rows = pd.DataFrame(out, columns=["page_id", "row_ord", "cells", "name"], dtype="object")
+        yield rows.astype({"page_id": "int64", "row_ord": "int32"})
 
 
 ship_with_tasks(__name__)

@@ -1,6 +1,6 @@
 """The gazetteer: country name lists from saved pages, city tokens and aliases.
 
-Steps: page rows (``extract_table_rows``) -> cleaned name lists (``clean_cells``)
+Steps: parsed pages (``parse_pages``) -> page rows (``extract_table_rows``) -> cleaned name lists (``clean_cells``)
 -> five-cell rows kept when their first exonym is a valid state name
 (``keep_valid``), numbered in page and row order (``number_rows``) -> lower-case
 tokens per priority tier (``build_tokens``), with city names (``city_tokens``)
@@ -13,24 +13,21 @@ from the page order onwards, because it breaks ties in the matcher.
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from terrapulse.functions.html import name_list_batches, table_rows_batches
+from terrapulse.functions.html import page_batches
 from terrapulse.sources.json_docs import GAZETTEER_LISTS
+from terrapulse.sources.tables import cut_lineage
 
-TABLE_ROWS_SCHEMA = StructType(
+PARSED_SCHEMA = StructType(
     [
         StructField("page_id", LongType(), False),
         StructField("row_ord", IntegerType(), False),
         StructField("cells", ArrayType(ArrayType(StringType()))),
-    ]
-)
-NAME_LIST_SCHEMA = StructType(
-    [
-        StructField("page_id", LongType(), False),
-        StructField("row_ord", IntegerType(), False),
         StructField("name", StringType()),
     ]
 )
@@ -44,14 +41,19 @@ ALIAS_TIER = 5
 MIN_CITY_TOKEN = 5
 
 
-def extract_table_rows(pages: DataFrame) -> DataFrame:
+def parse_pages(pages: DataFrame) -> DataFrame:
+    """Country table rows (``cells``) and name list entries (``name``) of each page, which is parsed once."""
+    return pages.select("page_id", "html").mapInPandas(page_batches, PARSED_SCHEMA)
+
+
+def extract_table_rows(parsed: DataFrame) -> DataFrame:
     """(page_id, row_ord, cells): data rows of the country tables of each page."""
-    return pages.select("page_id", "html").mapInPandas(table_rows_batches, TABLE_ROWS_SCHEMA)
+    return parsed.where("cells is not null").select("page_id", "row_ord", "cells")
 
 
-def extract_name_list(pages: DataFrame) -> DataFrame:
+def extract_name_list(parsed: DataFrame) -> DataFrame:
     """(page_id, row_ord, name): the second cell of each body row of ``table.table`` tables."""
-    return pages.select("page_id", "html").mapInPandas(name_list_batches, NAME_LIST_SCHEMA)
+    return parsed.where("name is not null").select("page_id", "row_ord", "name")
 
 
 def unicode_strip(c: Column) -> Column:
@@ -120,25 +122,24 @@ def keep_valid(rows: DataFrame, valid: DataFrame) -> DataFrame:
 
 
 def number_rows(rows: DataFrame, order: tuple[str, str] = ("page_id", "row_ord"), name: str = "country_ord") -> DataFrame:
-    """Numbers rows 0, 1, 2 ... in (page, row) order without a global sort.
+    """Numbers rows 0, 1, 2 ... in (page, row) order without gathering them in one task.
 
-    Rows are numbered within their page, and each page is offset by the row
-    count of the pages before it (a table of one row per page).
+    Each partition holds a range of rows and numbers its own; it starts at the row
+    count of the partitions before it. Only those counts reach the driver.
     """
-    page, row = order
-    within = rows.withColumn("_rn", F.row_number().over(Window.partitionBy(page).orderBy(row)) - 1)
-    sizes = rows.groupBy(page).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        page, (F.sum("_n").over(Window.orderBy(page).rowsBetween(Window.unboundedPreceding, -1))).alias("_off")
-    )
-    numbered = within.join(offsets, page).withColumn(name, (F.coalesce("_off", F.lit(0)) + F.col("_rn")).cast("long"))
-    return numbered.drop("_rn", "_off")
+    ranges = cut_lineage(rows.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
+    sizes = sorted(tuple(r) for r in ranges.groupBy("_part").count().collect())
+    starts = accumulate((n for _, n in sizes), initial=0)
+    offsets = rows.sparkSession.createDataFrame([(part, at) for (part, _), at in zip(sizes, starts)], "_part int, _start long")
+    within = F.row_number().over(Window.partitionBy("_part").orderBy(*order)) - 1
+    numbered = ranges.withColumn("_within", within).join(F.broadcast(offsets), "_part")
+    return numbered.withColumn(name, F.col("_start") + F.col("_within")).drop("_part", "_start", "_within")
 
 
-def gazetteer(pages: DataFrame, fixes: DataFrame) -> DataFrame:
+def gazetteer(parsed: DataFrame, fixes: DataFrame) -> DataFrame:
     """Ordered gazetteer: (country_ord, the five name lists) for valid states."""
-    cleaned = clean_cells(extract_table_rows(pages))
-    rows = keep_valid(five_cell_rows(cleaned), valid_names(extract_name_list(pages), fixes))
+    cleaned = clean_cells(extract_table_rows(parsed))
+    rows = keep_valid(five_cell_rows(cleaned), valid_names(extract_name_list(parsed), fixes))
     return number_rows(rows).select("country_ord", *GAZETTEER_LISTS)
 
 

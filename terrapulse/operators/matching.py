@@ -32,12 +32,6 @@ KEY_LENGTH = 3
 BROADCAST_TOKEN_BYTES = 32 * 1024 * 1024
 
 
-def lowered_locations(locations: DataFrame) -> DataFrame:
-    """Distinct non-NULL locations with their lower-cased text (full Unicode rules)."""
-    distinct = locations.select("location").where(F.col("location").isNotNull()).distinct()
-    return distinct.select("location", F.lower("location").alias("lowered"))
-
-
 def _token_stats(tokens: DataFrame, key_length: int) -> tuple[list[int], int]:
     """(key lengths in use, approximate bytes) of the token table, in one small aggregate.
 
@@ -107,18 +101,3 @@ def match_locations(locations: DataFrame, tokens: DataFrame, key_length: int = K
     """Every distinct non-NULL location with its winning (country, tier, token), NULL when none matches."""
     distinct = locations.select("location").where(F.col("location").isNotNull()).distinct()
     return resolve_locations(distinct, tokens, key_length)
-
-
-def match_locations_direct(locations: DataFrame, tokens: DataFrame) -> DataFrame:
-    """The same result by testing every token against every location (for tests only)."""
-    lowered = lowered_locations(locations)
-    toks = tokens.where(F.length("token") > 0)
-    cands = lowered.join(toks, F.col("lowered").contains(F.col("token"))).select(
-        "location", "country", "country_ord", "tier", "token"
-    )
-    winners = cands.groupBy("location").agg(_winner().alias("w")).select(
-        "location", F.col("w.country").alias("country"), F.col("w.tier").cast("int").alias("tier"),
-        F.col("w.token").alias("token"),
-    )
-    distinct = locations.select("location").where(F.col("location").isNotNull()).distinct()
-    return distinct.join(winners, "location", "left")

@@ -24,9 +24,13 @@ def _t(spark: SparkSession, data_dir: str) -> SiteTables:
     return SiteTables(spark, data_dir)
 
 
+def _parsed(t: SiteTables) -> DataFrame:
+    return cut_lineage(gz.parse_pages(t.pages()))
+
+
 def wiki_table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data rows of the country tables of each saved page, as raw cell fragments."""
-    return gz.extract_table_rows(_t(spark, data_dir).pages())
+    return gz.extract_table_rows(gz.parse_pages(_t(spark, data_dir).pages()))
 
 
 def cell_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,41 +40,44 @@ def cell_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_name_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid state names from the member-state page, unfixed."""
-    return gz.extract_name_list(_t(spark, data_dir).pages())
+    return gz.extract_name_list(gz.parse_pages(_t(spark, data_dir).pages()))
 
 
 def name_canonicalization(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid names with ``fixed_name``, the listed spelling fix or the name itself."""
     t = _t(spark, data_dir)
-    return gz.valid_names(gz.extract_name_list(t.pages()), t.fixes()).select("page_id", "row_ord", "name", "fixed_name")
+    return gz.valid_names(gz.extract_name_list(gz.parse_pages(t.pages())), t.fixes()).select("page_id", "row_ord", "name", "fixed_name")
 
 
 def valid_name_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """State names found only in the country tables ('invalid') or only in the valid list ('not_found')."""
     t = _t(spark, data_dir)
-    cleaned = gz.clean_cells(gz.extract_table_rows(t.pages()))
-    return gz.reconcile_names(cleaned, gz.valid_names(gz.extract_name_list(t.pages()), t.fixes()))
+    parsed = _parsed(t)
+    cleaned = gz.clean_cells(gz.extract_table_rows(parsed))
+    return gz.reconcile_names(cleaned, gz.valid_names(gz.extract_name_list(parsed), t.fixes()))
 
 
-def _gazetteer(t: SiteTables) -> DataFrame:
-    return cut_lineage(gz.gazetteer(t.pages(), t.fixes()))
+def _gazetteer(t: SiteTables, parsed: DataFrame | None = None) -> DataFrame:
+    return cut_lineage(gz.gazetteer(_parsed(t) if parsed is None else parsed, t.fixes()))
 
 
 def gazetteer_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape violations of extracted rows, plus the country count when it differs from the valid names."""
     t = _t(spark, data_dir)
-    cleaned = gz.clean_cells(gz.extract_table_rows(t.pages()))
-    valid = gz.valid_names(gz.extract_name_list(t.pages()), t.fixes())
-    return gz.check_rows(cleaned).unionByName(gz.check_country_count(_gazetteer(t), valid))
+    parsed = _parsed(t)
+    cleaned = gz.clean_cells(gz.extract_table_rows(parsed))
+    valid = gz.valid_names(gz.extract_name_list(parsed), t.fixes())
+    return gz.check_rows(cleaned).unionByName(gz.check_country_count(_gazetteer(t, parsed), valid))
 
 
 def gazetteer_build(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The ordered gazetteer, saved as one JSON document; shape checks are written beside it."""
     t = _t(spark, data_dir)
     out = run_dir(spark, "gazetteer", out_dir)
-    gaz = _gazetteer(t)
-    cleaned = gz.clean_cells(gz.extract_table_rows(t.pages()))
-    valid = gz.valid_names(gz.extract_name_list(t.pages()), t.fixes())
+    parsed = _parsed(t)
+    gaz = _gazetteer(t, parsed)
+    cleaned = gz.clean_cells(gz.extract_table_rows(parsed))
+    valid = gz.valid_names(gz.extract_name_list(parsed), t.fixes())
     write_tsv(gz.check_rows(cleaned).unionByName(gz.check_country_count(gaz, valid)), f"{out}/checks")
     write_gazetteer(gaz, f"{out}/gazetteer")
     return gaz

@@ -201,3 +201,17 @@ def test_row_counts_equal_tag_counts(spark, which, sf001, odd_dir):
         rows = sum(len(re.findall(r"<tr[\s>]", t)) for t in tables)
         groups = sum(max(len(re.findall(r"<(?:tbody|thead|tfoot)[\s>]", t)), 1) for t in tables)
         assert got.get(page_id, 0) == rows - groups
+
+
+def test_number_rows_over_many_partitions_and_none(spark):
+    rows = spark.createDataFrame([(p, r) for p in (9, 3, 5) for r in range(40, 0, -1)], "page_id long, row_ord int").repartition(7)
+    got = sorted((r.page_id, r.row_ord, r.country_ord) for r in gz.number_rows(rows).collect())
+    assert [x[2] for x in got] == list(range(120))
+    assert gz.number_rows(rows.where("page_id < 0")).count() == 0
+
+
+def test_pages_are_parsed_in_one_step(spark):
+    pages = spark.createDataFrame([(1, None), (2, ""), (3, PAGE)], "page_id long, html string")
+    parsed = gz.parse_pages(pages)
+    assert [r.cells for r in gz.extract_table_rows(parsed).orderBy("row_ord").collect()] == country_table_rows(PAGE)
+    assert [r.name for r in gz.extract_name_list(parsed).orderBy("row_ord").collect()] == name_list_cells(PAGE)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from terrapulse.operators import matching as mt
 from terrapulse.plans import mapping as mp
@@ -36,7 +37,16 @@ def _brute_force(locations, tokens):
     return out
 
 
-@pytest.mark.parametrize("plan", [mt.match_locations, mt.match_locations_direct])
+def match_locations_direct(locations, tokens):
+    """Tests every token against every location."""
+    distinct = locations.select("location").where("location is not null").distinct()
+    found = F.lower("location").contains(F.col("token")) & (F.length("token") > 0)
+    order = F.when(F.col("token").isNotNull(), F.struct("tier", "country_ord", "token"))
+    winner = F.min_by(F.struct("country", "tier", "token"), order).alias("w")
+    return distinct.join(tokens, found, "left").groupBy("location").agg(winner).select("location", "w.country", "w.tier", "w.token")
+
+
+@pytest.mark.parametrize("plan", [mt.match_locations, match_locations_direct])
 def test_hand_made_cases(spark, plan):
     toks = spark.createDataFrame(TOKENS, TOKEN_SCHEMA)
     locs = spark.createDataFrame([(k,) for k in CASES] + [(None,)], "location string")
@@ -64,7 +74,7 @@ def test_plans_agree_on_member_locations(spark, which, sf001, odd_dir):
     toks = mp.all_tokens(t)
     locs = t.users().select("location")
     a = {r.location: (r.country, r.tier) for r in mt.match_locations(locs, toks).collect()}
-    b = {r.location: (r.country, r.tier) for r in mt.match_locations_direct(locs, toks).collect()}
+    b = {r.location: (r.country, r.tier) for r in match_locations_direct(locs, toks).collect()}
     assert a == b
     tokens = [(r.country, r.country_ord, r.tier, r.token) for r in toks.collect()]
     assert a == _brute_force(set(a), tokens)
