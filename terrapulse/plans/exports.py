@@ -11,7 +11,7 @@ from terrapulse.operators.trends import keep_last
 from terrapulse.plans.inputs import SiteTables
 from terrapulse.plans.reports import SPARSE_REPORT_SQL
 from terrapulse.sources.mapping_file import read_mappings, read_mappings_last_tab, write_mappings
-from terrapulse.sources.tables import run_dir
+from terrapulse.sources.tables import cut_lineage, run_dir
 from terrapulse.sources.tsv import parse_tsv_lines, read_tsv, to_tsv_lines
 
 LOCATION_COUNTS_SCHEMA = "location string, users_count bigint"
@@ -46,7 +46,7 @@ def write_location_frequencies(counts: DataFrame, path: str) -> None:
 def location_frequency_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Members per raw location, most common first, exported as escaped TSV."""
     out = run_dir(spark, "location_frequency", out_dir)
-    counts = pf.location_counts(_t(spark, data_dir).users())
+    counts = cut_lineage(pf.location_counts(_t(spark, data_dir).users()))
     write_location_frequencies(counts, f"{out}/location_counts")
     return counts.orderBy(*pf.frequency_order())
 
