@@ -100,6 +100,8 @@ def test_parities_never_exceed_the_difference():
         x = r.integers(0, 1 << 62, n + m, dtype=np.uint64)
         a, b = np.unique(x[:n]), np.unique(np.concatenate([x[:both], x[n : n + m - both]]))
         assert jaccard_join.least_difference(jaccard_join.parities(a), jaccard_join.parities(b)) <= len(np.setxor1d(a, b))
+        few = [jaccard_join.parities(x, 64 * jaccard_join.CARRIED) for x in (a, b)]
+        assert jaccard_join.least_difference(*few) <= len(np.setxor1d(a, b))
 
 
 def test_encoding_equals_the_library(docs, nothing, rows, tokenizers_dir):
