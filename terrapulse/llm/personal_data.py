@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections import Counter
 
 import pandas as pd
@@ -104,14 +105,18 @@ def learn_patterns(docs: DataFrame) -> set[tuple[str, str]]:
         return set()
 
     def followers(batch: pa.RecordBatch) -> dict:
-        """What follows each pattern; anything but an identifier counts under NULL."""
+        """What follows each pattern: a whole formatted span, else an identifier; anything else counts under NULL."""
         seen: Counter = Counter()
         for text in _texts(batch):
             words = text.lower().split()
+            if candidates.isdisjoint(zip(words, words[1:])):
+                continue
+            starts = [m.start() for m in re.finditer(r"\S+", text)]
+            spans = {bisect_right(starts, start) - 1: text[start:end].lower() for start, end, _ in reversed(formatted(text))}
             for i, pair in enumerate(zip(words, words[1:]), 2):
                 if pair in candidates:
-                    follower = IDENTIFIER.search(words[i]) if i < len(words) else None
-                    seen[(*pair, follower[0] if follower else None)] += 1
+                    identifier = IDENTIFIER.search(words[i]) if i < len(words) else None
+                    seen[(*pair, spans.get(i, identifier and identifier[0]))] += 1
         keys = list(zip(*seen)) if seen else ([], [], [])
         return {"first": keys[0], "second": keys[1], "instance": keys[2], "n": list(seen.values())}
 

@@ -210,3 +210,14 @@ def test_personal_data(spark):
     masked = {r.doc_id: r.text for r in personal_data.redact(docs, patterns).collect()}
     assert masked[50] == "reach me at <OTHER> now" and masked[1] == "reach me at <EMAIL> today" and masked[51] is None
     assert personal_data.learn_patterns(docs.limit(0)) == set()
+
+
+def test_contexts_of_any_format_are_learnt(spark):
+    # Made-up people and numbers: addresses without digits, phone and card numbers with spaces.
+    names = ["anna", "bert", "cleo", "dora"]
+    cards = ["4111 1111 1111 1111", "5500 0000 0000 0004", "3400 0000 0000 009", "6011 0000 0000 0004"]
+    texts = [f"please write to {n}@example.org today" for n in names] + [f"you can call +1 (414) 555-351{i} today" for i in range(4)] + [f"charge my card {c} today" for c in cards]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, "please write to account77x now"])], "doc_id long, text string")
+    patterns = personal_data.learn_patterns(docs)
+    assert patterns == {("write", "to"), ("can", "call"), ("my", "card")}
+    assert personal_data.redact(docs, patterns).where("doc_id = 12").first().text == "please write to <OTHER> now"
