@@ -7,22 +7,26 @@ them become patterns, every place where a pattern occurs is looked up, and patte
 the instances that follow them score each other in turns. A pattern is trusted if most of
 what follows it is known or likely to be personal; identifiers after trusted patterns are
 reported as kind ``other``.
+
+Patterns are a table, and joins apply them, so their number has no bound. They are told
+apart by 64-bit hashes of their two words.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from bisect import bisect_right
 from collections import Counter
+from collections.abc import Iterable, Iterator
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrapulse.functions import ship_with_tasks
-from terrapulse.llm.texts import map_texts, store
+from terrapulse.llm.texts import map_texts, store, window_hashes, word_hashes
 
 KINDS = ("email", "ip", "card", "phone", "other")
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -33,12 +37,15 @@ DIGIT = re.compile(r"[0-9]")
 # A word that may be an identifier: a digit, and at least five letters, digits or joining marks.
 IDENTIFIER = re.compile(r"(?=\S*[0-9])[\w@#./+-]{4,}\w")
 
-# A pattern needs so many different seeds, and at least this share of all of them. The share
-# bounds the number of patterns (here by 1,000) however large the corpus is.
+# A word in which a formatted span or an identifier may start.
+MARKED = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
+
+# A pattern needs so many different seeds.
 LEAST_SEEDS = 3
-LEAST_SHARE = 0.001
 LEAST_TRUST = 0.6
 TURNS = 3
+# The sieve for word pairs has at most 2 to this power slots (8 MB). More patterns let more pairs through to the join.
+SIEVE_BITS = 26
 
 Span = tuple[int, int, str]
 
@@ -65,81 +72,132 @@ def formatted(text: str) -> list[Span]:
     return sorted(found, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def introduced(text: str, patterns: set[tuple[str, str]], taken: list[Span]) -> list[Span]:
-    """Identifiers right after a pattern, unless they overlap a span of ``taken``."""
-    words = text.lower().split()
-    if not patterns or patterns.isdisjoint(zip(words, words[1:])):
-        return []
-    found, before = [], ("", "")
-    for m in re.finditer(r"\S+", text):
-        hit = before in patterns and IDENTIFIER.search(m[0])
-        if hit:
-            start, end = m.start() + hit.start(), m.start() + hit.end()
-            if all(end <= s or start >= e for s, e, _ in taken):
-                found.append((start, end, "other"))
-        before = before[1], m[0].lower()
-    return found
+def marked(text: str, base: list[Span]) -> Iterator[tuple[int, Span | None, Span | None]]:
+    """Start of each word with a digit or @, the first span of ``base`` that starts in it, and its identifier.
+
+    Identifiers that overlap a span of ``base`` are left out.
+    """
+    at, covered = 0, 0
+    for m in MARKED.finditer(text):
+        here = at
+        while at < len(base) and base[at][0] < m.end():
+            at += 1
+        hit = DIGIT.search(m[0]) and IDENTIFIER.search(m[0])
+        identifier = (m.start() + hit.start(), m.start() + hit.end(), "other") if hit else None
+        if hit and (identifier[0] < covered or any(identifier[0] < e and identifier[1] > s for s, e, _ in base[here:at])):
+            identifier = None
+        yield m.start(), base[here] if here < at else None, identifier
+        covered = max([covered, *(e for _, e, _ in base[here:at])])
+
+
+def words_before(text: str, at: int) -> tuple[str, str] | None:
+    """The two words before ``at``, lower-cased, if there are two."""
+    size = 64
+    while len(words := text[max(0, at - size) : at].split()) < 3 and size < at:
+        size *= 4  # the first word may be cut
+    return (words[-2].lower(), words[-1].lower()) if len(words) > 1 else None
+
+
+def pair_hashes(pairs: list[tuple[str, str]]) -> np.ndarray:
+    return window_hashes(word_hashes([w for pair in pairs for w in pair]), 2)[::2].view(np.int64)
 
 
 def _texts(batch: pa.RecordBatch) -> list[str]:
     return [t or "" for t in batch["text"].to_pylist()]
 
 
-def _seeds(batch: pa.RecordBatch) -> dict:
-    rows = []
+def _instances(batch: pa.RecordBatch) -> dict:
+    """What follows word pairs: a whole formatted span, else an identifier."""
+    seen: Counter = Counter()
     for text in _texts(batch):
-        for start, end, _ in formatted(text):
-            before = text[max(0, start - 200) : start].lower()
-            if before[-1:].isspace() and len(words := before.split()[-2:]) == 2:
-                rows.append((*words, text[start:end].lower()))
-    return dict(zip(("first", "second", "instance"), zip(*rows) if rows else ([], [], [])))
-
-
-def learn_patterns(docs: DataFrame) -> set[tuple[str, str]]:
-    """Trusted patterns of a corpus: pairs of lower-cased words."""
-    pattern = ["first", "second"]
-    seeds = store(map_texts(docs.select("text"), _seeds, "first string, second string, instance string").distinct(), "seed-contexts")
-    frequent = seeds.groupBy(*pattern).count().where(F.col("count") >= max(LEAST_SEEDS, LEAST_SHARE * seeds.count()))
-    candidates = {(r[0], r[1]) for r in frequent.select(*pattern).collect()}
-    if not candidates:
-        return set()
-
-    def followers(batch: pa.RecordBatch) -> dict:
-        """What follows each pattern: a whole formatted span, else an identifier; anything else counts under NULL."""
-        seen: Counter = Counter()
+        for at, span, identifier in marked(text, formatted(text)):
+            found = span or identifier
+            if found and (before := words_before(text, at)):
+                seen[(*before, text[found[0] : found[1]].lower(), span is not None)] += 1
+    columns = list(zip(*seen)) if seen else [[]] * 4
+    return dict(zip(("first", "second", "instance", "seed"), columns)) | {"pattern": pair_hashes([k[:2] for k in seen]), "n": list(seen.values())}
+
+
+def _sieve(patterns: DataFrame) -> np.ndarray:
+    """A bit for each slot, set where a pattern falls into it; the number of slots is a power of two."""
+    slots = 1 << min(SIEVE_BITS, (64 * patterns.count()).bit_length())
+    slot = F.col("pattern").bitwiseAND(F.lit(slots - 1))
+    bits = patterns.select(F.shiftright(slot, 6).alias("place"), F.expr("shiftleft(1L, cast(pattern & 63 as int))").alias("bit"))
+    bits = bits.groupBy("place").agg(F.bit_or("bit").alias("bits")).toArrow()
+    sieve = np.zeros(max(1, slots // 64), np.int64)
+    sieve[bits["place"].to_numpy()] = bits["bits"].to_numpy()
+    return sieve.view(np.uint64)
+
+
+def _occurrences(docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``pattern`` and ``total``, how often its two words stand together."""
+    sieve = _sieve(patterns)
+
+    def run(batch: pa.RecordBatch) -> dict:
+        """Counts of all pairs that fall into a pattern's slot."""
+        passed = [np.zeros(0, np.uint64)]
         for text in _texts(batch):
-            words = text.lower().split()
-            if candidates.isdisjoint(zip(words, words[1:])):
-                continue
-            starts = [m.start() for m in re.finditer(r"\S+", text)]
-            spans = {bisect_right(starts, start) - 1: text[start:end].lower() for start, end, _ in reversed(formatted(text))}
-            for i, pair in enumerate(zip(words, words[1:]), 2):
-                if pair in candidates:
-                    identifier = IDENTIFIER.search(words[i]) if i < len(words) else None
-                    seen[(*pair, spans.get(i, identifier and identifier[0]))] += 1
-        keys = list(zip(*seen)) if seen else ([], [], [])
-        return {"first": keys[0], "second": keys[1], "instance": keys[2], "n": list(seen.values())}
-
-    edges = map_texts(docs.select("text"), followers, "first string, second string, instance string, n long")
-    edges = edges.groupBy(*pattern, "instance").agg(F.sum("n").alias("n"))
-    known = seeds.select("instance").distinct().withColumn("seed", F.lit(1.0))
-    edges = store(edges.join(known, "instance", "left").withColumn("score", F.coalesce("seed", F.lit(0.0))), "pattern-instances")
+            pairs = window_hashes(word_hashes(text.lower().split()), 2)
+            place = (pairs >> np.uint64(6)) & np.uint64(len(sieve) - 1)
+            passed.append(pairs[(sieve[place] >> (pairs & np.uint64(63))) & np.uint64(1) == 1])
+        found, n = np.unique(np.concatenate(passed), return_counts=True)
+        return {"pattern": found.view(np.int64), "n": n}
+
+    counted = map_texts(docs.select("text"), run, "pattern long, n long").groupBy("pattern").agg(F.sum("n").alias("total"))
+    return counted.join(patterns, "pattern", "left_semi")
+
+
+def learn_patterns(docs: DataFrame) -> DataFrame:
+    """Trusted patterns of a corpus: ``first`` and ``second``, two lower-cased words, and ``pattern``, their hash."""
+    pattern = ["pattern", "first", "second"]
+    schema = "pattern long, first string, second string, instance string, seed boolean, n long"
+    found = map_texts(docs.select("text"), _instances, schema).groupBy(*pattern, "instance", "seed").agg(F.sum("n").alias("n"))
+    found = store(found, "introduced-instances")
+    frequent = found.where("seed").groupBy(*pattern).count().where(F.col("count") >= LEAST_SEEDS)
+    frequent = store(frequent.select(*pattern), "frequent-patterns")
+    if frequent.isEmpty():
+        return frequent
+
+    known = found.where("seed").select("instance").distinct().withColumn("known", F.lit(1.0))
+    edges = found.drop("seed").join(_occurrences(docs, frequent), "pattern").join(known, "instance", "left")
+    edges = store(edges.withColumn("score", F.coalesce("known", F.lit(0.0))), "pattern-instances")
     patterns = None
     for _ in range(TURNS):
-        patterns = store(edges.groupBy(*pattern).agg((F.sum(F.col("n") * F.col("score")) / F.sum("n")).alias("trust")), "pattern-trust")
-        likely = edges.where("instance is not null and seed is null").select(*pattern, "instance").join(patterns, pattern)
+        trust = F.sum(F.col("n") * F.col("score")) / F.max("total")
+        patterns = store(edges.groupBy(*pattern).agg(trust.alias("trust")), "pattern-trust")
+        likely = edges.where("known is null").select("pattern", "instance").join(patterns, "pattern")
         likely = likely.groupBy("instance").agg((1 - F.exp(F.sum(F.log(F.greatest(1 - F.col("trust"), F.lit(1e-9)))))).alias("likely"))
-        edges = store(edges.drop("score").join(likely, "instance", "left").withColumn("score", F.coalesce("seed", "likely", F.lit(0.0))).drop("likely"), "pattern-instances")
-    return {(r[0], r[1]) for r in patterns.where(F.col("trust") >= LEAST_TRUST).select(*pattern).collect()}
-
-
-def all_spans(text: str, patterns: set[tuple[str, str]]) -> tuple[list[Span], list[Span]]:
-    """Spans of the fixed formats, and all spans in order."""
+        edges = store(edges.drop("score").join(likely, "instance", "left").withColumn("score", F.coalesce("known", "likely", F.lit(0.0))).drop("likely"), "pattern-instances")
+    return patterns.where(F.col("trust") >= LEAST_TRUST).select(*pattern)
+
+
+def with_introduced(docs: DataFrame, patterns: DataFrame) -> DataFrame:
+    """Adds ``introduced_places``: start and end of each identifier right after a pattern; NULL without any."""
+    def places(batch: pa.RecordBatch) -> dict:
+        rows, pairs = [], []
+        for key, text in zip(batch["text_key"].to_pylist(), _texts(batch)):
+            for at, _, identifier in marked(text, formatted(text)):
+                if identifier and (before := words_before(text, at)):
+                    rows.append((key, *identifier[:2]))
+                    pairs.append(before)
+        return dict(zip(("text_key", "start", "end"), zip(*rows) if rows else [[]] * 3)) | {"pattern": pair_hashes(pairs)}
+
+    key = F.sha2("text", 256)
+    found = map_texts(docs.select("text", key.alias("text_key")), places, "text_key string, start int, end int, pattern long")
+    found = found.join(patterns.select("pattern"), "pattern", "left_semi").groupBy("text_key")
+    # Equal texts have the same places.
+    found = store(found.agg(F.collect_set(F.array("start", "end")).alias("introduced_places")), "introduced-places")
+    return docs.join(found.withColumnRenamed("text_key", "introduced_key"), key == F.col("introduced_key"), "left").drop("introduced_key")
+
+
+def all_spans(text: str, introduced: Iterable | None) -> tuple[list[Span], list[Span]]:
+    """Spans of the fixed formats, and all spans in order, with those at the places ``introduced``."""
     base = formatted(text)
-    return base, sorted(base + introduced(text, patterns, base), key=lambda s: (s[0], KINDS.index(s[2])))
+    other = [] if introduced is None else [(int(start), int(end), "other") for start, end in introduced]
+    return base, sorted(base + other, key=lambda s: (s[0], KINDS.index(s[2])))
 
 
-def find(docs: DataFrame, patterns: set[tuple[str, str]]) -> DataFrame:
+def find(docs: DataFrame, patterns: DataFrame) -> DataFrame:
     """Per document: counts by format, a digest of the format spans, and all spans.
 
     A span is ``kind:start:end`` in code points, end exclusive; spans are joined by commas.
@@ -149,7 +207,7 @@ def find(docs: DataFrame, patterns: set[tuple[str, str]]) -> DataFrame:
         return ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
 
     def run(batch: pa.RecordBatch) -> dict:
-        found = [all_spans(t, patterns) for t in _texts(batch)]
+        found = [all_spans(t, places) for t, places in zip(_texts(batch), batch["introduced_places"].to_pylist())]
         counts = [Counter(s[2] for s in base) for base, _ in found]
         return {"doc_id": batch["doc_id"]} | {f"n_{k}": [c[k] for c in counts] for k in KINDS[:4]} | {
             "base_sha256": [hashlib.sha256(written(base).encode()).hexdigest() for base, _ in found],
@@ -157,7 +215,7 @@ def find(docs: DataFrame, patterns: set[tuple[str, str]]) -> DataFrame:
         }
 
     schema = "doc_id long, n_email long, n_ip long, n_card long, n_phone long, base_sha256 string, spans string"
-    return map_texts(docs.select("doc_id", "text"), run, schema)
+    return map_texts(with_introduced(docs.select("doc_id", "text"), patterns), run, schema)
 
 
 def mask(text: str, spans: list[Span]) -> str:
@@ -170,13 +228,13 @@ def mask(text: str, spans: list[Span]) -> str:
     return "".join([*out, text[at:]])
 
 
-def redact(docs: DataFrame, patterns: set[tuple[str, str]]) -> DataFrame:
+def redact(docs: DataFrame, patterns: DataFrame) -> DataFrame:
     """All columns of ``docs``, with personal data in ``text`` masked; NULL stays NULL."""
     @F.pandas_udf("string")
-    def masked(texts: pd.Series) -> pd.Series:
-        return pd.Series([t and mask(t, all_spans(t, patterns)[1]) for t in texts], dtype="object")
+    def masked(texts: pd.Series, introduced: pd.Series) -> pd.Series:
+        return pd.Series([t and mask(t, all_spans(t, places)[1]) for t, places in zip(texts, introduced)], dtype="object")
 
-    return docs.withColumn("text", masked("text"))
+    return with_introduced(docs, patterns).withColumn("text", masked("text", "introduced_places")).select(*docs.columns)
 
 
 ship_with_tasks(__name__)

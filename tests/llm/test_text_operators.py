@@ -198,6 +198,10 @@ def test_neighbours(spark):
     assert vector_tree.nearest(spark.createDataFrame([], "vec_id long, embedding array<float>"), 20, 10).count() == 0
 
 
+def pairs(patterns):
+    return {tuple(r) for r in patterns.select("first", "second").collect()}
+
+
 def test_personal_data(spark):
     # Made-up people and numbers.
     text = "mail a.b@c.de or +1 (414) 555-3519, card 4111 1111 1111 1111, host 10.0.0.300 and 10.0.0.3"
@@ -206,10 +210,10 @@ def test_personal_data(spark):
     data = [(i, f"reach me at u{i}@x.org today") for i in range(20)] + [(50, "reach me at account77x now"), (51, None), (52, "")]
     docs = spark.createDataFrame(data, "doc_id long, text string")
     patterns = personal_data.learn_patterns(docs)
-    assert patterns == {("me", "at")}
+    assert pairs(patterns) == {("me", "at")}
     masked = {r.doc_id: r.text for r in personal_data.redact(docs, patterns).collect()}
     assert masked[50] == "reach me at <OTHER> now" and masked[1] == "reach me at <EMAIL> today" and masked[51] is None
-    assert personal_data.learn_patterns(docs.limit(0)) == set()
+    assert pairs(personal_data.learn_patterns(docs.limit(0))) == set()
 
 
 def test_contexts_of_any_format_are_learnt(spark):
@@ -219,5 +223,17 @@ def test_contexts_of_any_format_are_learnt(spark):
     texts = [f"please write to {n}@example.org today" for n in names] + [f"you can call +1 (414) 555-351{i} today" for i in range(4)] + [f"charge my card {c} today" for c in cards]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate([*texts, "please write to account77x now"])], "doc_id long, text string")
     patterns = personal_data.learn_patterns(docs)
-    assert patterns == {("write", "to"), ("can", "call"), ("my", "card")}
+    assert pairs(patterns) == {("write", "to"), ("can", "call"), ("my", "card")}
     assert personal_data.redact(docs, patterns).where("doc_id = 12").first().text == "please write to <OTHER> now"
+
+
+def test_contexts_stay_learnt_in_large_tables(spark, monkeypatch):
+    # Made-up addresses: 1,300 contexts with three each, so that none has a thousandth of all.
+    monkeypatch.setattr(personal_data, "SIEVE_BITS", 8)  # far fewer slots than contexts
+    data = [(i, f"contact{i // 3} via u{i}@example.org today") for i in range(3900)] + [(5000, "contact7 via account77x now"), (5001, "contact9999 via account88x now")]
+    docs = spark.createDataFrame(data, "doc_id long, text string")
+    patterns = personal_data.learn_patterns(docs)
+    assert pairs(patterns) == {(f"contact{i}", "via") for i in range(1300)}
+    masked = {r.doc_id: r.text for r in personal_data.redact(docs, patterns).where("doc_id >= 5000").collect()}
+    assert masked == {5000: "contact7 via <OTHER> now", 5001: "contact9999 via account88x now"}
+    assert {r.doc_id: r.spans for r in personal_data.find(docs, patterns).where("doc_id >= 5000").collect()} == {5000: "other:13:23", 5001: ""}
