@@ -14,6 +14,8 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from functools import reduce
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -130,7 +132,8 @@ def nearest(vectors: DataFrame, every: int, k: int, recall: float = 0.97) -> Dat
     ``score`` is the inner product in double precision; ties go to the smaller ``vec_id``.
     Unusable vectors (see ``usable``) take no part, and an empty table gives no rows. With
     fewer than ``k`` candidates all of them are returned. A repeated ``vec_id`` counts as
-    further candidates and is never its own neighbour.
+    further candidates and is never its own neighbour. As a query it is one, with all its
+    different vectors: a row scores by the best of those that visit its leaf, and counts once.
     """
     spark = vectors.sparkSession
     vectors = usable(vectors)
@@ -168,15 +171,17 @@ def nearest(vectors: DataFrame, every: int, k: int, recall: float = 0.97) -> Dat
     blocks = placed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     blocks = F.broadcast(blocks)  # one row for each leaf of the tree
     held = placed.join(blocks, "leaf").withColumn("block", F.pmod(F.xxhash64("id", "vector"), "blocks").cast("int")).drop("blocks")
-    asked = vectors.where(F.col("id") % every == 0).select("id", "vector").repartition(spark.sparkContext.defaultParallelism * 4, "id")
+    asked = vectors.where(F.col("id") % every == 0).select("id", "vector").distinct().repartition(spark.sparkContext.defaultParallelism * 4, "id")
     asked = asked.mapInArrow(route, schema).join(blocks, "leaf").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
 
     def compare(key: tuple, queries: pa.Table, rows: pa.Table) -> pa.Table:
         out: list = [[], [], []]
         if queries.num_rows and rows.num_rows:
             ids, x = rows["id"].to_numpy(), np.array(rows["vector"].to_pylist(), np.float64)
-            for query_id, q in zip(queries["id"].to_pylist(), queries["vector"].to_pylist()):
-                scores = (x * np.array(q)).sum(1)  # row by row, so equal vectors get equal scores
+            queries = queries.sort_by("id")
+            for query_id, same in groupby(zip(queries["id"].to_pylist(), queries["vector"].to_pylist()), lambda q: q[0]):
+                # Row by row, so equal vectors get equal scores.
+                scores = reduce(np.maximum, ((x * np.array(q)).sum(1) for _, q in same))
                 others = np.flatnonzero(ids != query_id)
                 if len(others) > k:
                     least = np.partition(scores[others], -k)[-k]

@@ -237,3 +237,15 @@ def test_contexts_stay_learnt_in_large_tables(spark, monkeypatch):
     masked = {r.doc_id: r.text for r in personal_data.redact(docs, patterns).where("doc_id >= 5000").collect()}
     assert masked == {5000: "contact7 via <OTHER> now", 5001: "contact9999 via account88x now"}
     assert {r.doc_id: r.spans for r in personal_data.find(docs, patterns).where("doc_id >= 5000").collect()} == {5000: "other:13:23", 5001: ""}
+
+
+def test_repeated_queries_find_each_neighbour_once(spark):
+    r = np.random.default_rng(4)
+    x = r.normal(size=(100, 8))
+    data = [(i, v.tolist()) for i, v in enumerate(x)] + [(0, x[0].tolist()), (20, x[50].tolist())]
+    got = vector_tree.nearest(spark.createDataFrame(data, "vec_id long, embedding array<double>"), 20, 10).toPandas()
+    for query, vectors in ((0, x[[0]]), (20, x[[20, 50]])):
+        best = {i: max((np.array(v) * q).sum() for q in vectors) for i, v in data if i not in (0, 20)}
+        mine = got[(got.query_id == query) & ~got.vec_id.isin([0, 20])]
+        assert sorted(got[got.query_id == query]["rank"]) == list(range(1, 11))
+        assert mine.vec_id.tolist() == sorted(best, key=lambda i: -best[i])[: len(mine)] and mine.vec_id.is_unique
