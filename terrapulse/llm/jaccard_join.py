@@ -163,7 +163,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     near = store(enough.select("set", "size", "doc_id"), "near-sets")
     parts = shared.join(near.drop("doc_id"), "set")
     parts = store(parts.where(_may_start(F.col("size"), F.col("place"), SIMILARITY / 100 * F.col("size"), F.lit(0))), "regions")
-    texts = store(docs.join(near.select("set", "doc_id"), "doc_id").dropDuplicates(["set"]).select("set", "text"), "near-texts")
+
+    def own(batch: pa.RecordBatch) -> dict:
+        """Leaves out rows that share an id, but not the shingles, with one that takes part."""
+        keep = pa.array([set_key(shingles(t)) == k for t, k in zip(raw(batch["text"]), batch["set"].to_pylist())], pa.bool_())
+        return {n: batch[n].filter(keep) for n in ("set", "text")}
+
+    texts = map_texts(docs.join(near.select("set", "doc_id"), "doc_id"), own, "set long, text string")
+    texts = store(texts.dropDuplicates(["set"]), "near-texts")
 
     def sketch(batch: pa.RecordBatch) -> dict:
         found = [shingles(t) for t in raw(batch["text"])]

@@ -249,3 +249,12 @@ def test_repeated_queries_find_each_neighbour_once(spark):
         mine = got[(got.query_id == query) & ~got.vec_id.isin([0, 20])]
         assert sorted(got[got.query_id == query]["rank"]) == list(range(1, 11))
         assert mine.vec_id.tolist() == sorted(best, key=lambda i: -best[i])[: len(mine)] and mine.vec_id.is_unique
+
+
+def test_groups_of_texts_that_share_an_id(spark):
+    r, data = random.Random(6), []
+    for i in range(0, 60, 3):
+        one, other = (" ".join(r.choices(WORDS, k=100)) for _ in range(2))
+        data += [(i, one), (i, other), (i + 1, one + " more"), (i + 2, other + " more")]
+    got = jaccard_join.near_duplicates(spark.createDataFrame(data, "doc_id long, text string")).collect()
+    assert len(got) == len(data) and all(g.component_id == g.doc_id // 3 * 3 for g in got)
