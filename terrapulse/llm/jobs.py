@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from terrapulse.llm import divergence, jaccard_join, personal_data, repeated_passages, source_mix, token_store, toxicity, trie_bpe, unigram_counts, vector_tree
+from terrapulse.llm import divergence, jaccard_join, personal_data, repeated_passages, secret_scan, source_mix, token_store, toxicity, trie_bpe, unigram_counts, vector_tree
 from terrapulse.sources.tables import read_table, run_dir
 
 WORD_BPE = "word_bpe_49k.json"
@@ -96,3 +96,8 @@ def personal_data_found(spark: SparkSession, data_dir: str) -> DataFrame:
 def unigram_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Words and unigram tokens of every document."""
     return unigram_counts.token_counts(read_table(spark, data_dir, "documents"), unigram_counts.zipf_pieces(tokenizer_file(PIECES, tokenizer_dir)))
+
+
+def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document."""
+    return secret_scan.scan(read_table(spark, data_dir, "documents", ["doc_id", "text"]))
