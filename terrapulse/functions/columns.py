@@ -68,6 +68,14 @@ def with_quarter(df, column: str = "creation_date"):
     return df.withColumn("year", F.year(column)).withColumn("quarter", F.quarter(column))
 
 
+def microseconds_between(start: Column | str, end: Column | str) -> Column:
+    """Whole microseconds from one zone-less timestamp to another, whatever the session's time zone."""
+    gap = _col(end) - _col(start)
+    part = lambda name: F.extract(F.lit(name), gap)
+    hours = part("DAY").cast("bigint") * 24 + part("HOUR")
+    return ((hours * 60 + part("MINUTE")) * 60_000_000 + part("SECOND") * 1_000_000).cast("bigint")
+
+
 def escape_text(c: Column | str) -> Column:
     """Backslash-escapes backslash, tab, newline and carriage return; NULL is ``\\N``."""
     c = _col(c).cast("string")

@@ -158,7 +158,7 @@ def _strip(text: str) -> str:
 
 
 def name_list_cells(page: str | Element, column: int = 2) -> list[str]:
-    """The stripped text of the ``column``-th ``td`` of each ``tr`` in ``table.table tbody``."""
+    """The stripped text of each ``tr``'s ``column``-th child element in ``table.table tbody``, where that is a ``td``."""
     root = page if isinstance(page, Element) else parse(page)
     names, seen = [], set()
     for table in root.iter():
@@ -171,9 +171,9 @@ def name_list_cells(page: str | Element, column: int = 2) -> list[str]:
                 if tr.tag != "tr" or id(tr) in seen:
                     continue
                 seen.add(id(tr))
-                tds = [c for c in tr.elements() if c.tag == "td"]
-                if len(tds) >= column:
-                    names.append(_strip(tds[column - 1].text()))
+                cells = tr.elements()
+                if len(cells) >= column and cells[column - 1].tag == "td":
+                    names.append(_strip(cells[column - 1].text()))
     return names
 
 

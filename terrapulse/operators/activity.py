@@ -24,13 +24,6 @@ KINDS = ("question", "answer", "comment")
 POST_KINDS = {1: "question", 2: "answer"}
 
 
-def to_activity(df: DataFrame, id: str = "id", date: str = "creation_date", owner: str = "owner_user_id") -> DataFrame:
-    """Narrows posts or comments to (id, creation_date, owner_user_id)."""
-    return df.select(
-        F.col(id).alias("id"), F.col(date).alias("creation_date"), F.col(owner).alias("owner_user_id")
-    )
-
-
 def classify_posts(posts: DataFrame) -> DataFrame:
     """Questions (type 1) and answers (type 2) tagged by ``kind``; other types drop.
 
@@ -86,13 +79,15 @@ def map_comments(comments: DataFrame, user_countries: DataFrame) -> DataFrame:
     return authored.join(_by_owner(user_countries), "owner_user_id").select("id", "creation_date", "country")
 
 
-def map_activity(activity: DataFrame, user_countries: DataFrame) -> DataFrame:
-    """Tagged activity joined to author countries in one pass.
-
-    Gives (kind, id, creation_date, country); activity without a mapped author drops.
-    """
+def with_countries(activity: DataFrame, user_countries: DataFrame) -> DataFrame:
+    """All columns of ``activity`` and its author's ``country``; rows without a mapped author drop."""
     authored = activity.where(F.col("owner_user_id").isNotNull())
-    return authored.join(_by_owner(user_countries), "owner_user_id").select("kind", "id", "creation_date", "country")
+    return authored.join(_by_owner(user_countries), "owner_user_id")
+
+
+def map_activity(activity: DataFrame, user_countries: DataFrame) -> DataFrame:
+    """Tagged activity joined to author countries in one pass: (kind, id, creation_date, country)."""
+    return with_countries(activity, user_countries).select("kind", "id", "creation_date", "country")
 
 
 def quarterly_counts(mapped: DataFrame, keys: list[str] | None = None, name: str = "count") -> DataFrame:
@@ -101,11 +96,6 @@ def quarterly_counts(mapped: DataFrame, keys: list[str] | None = None, name: str
     return with_quarter(mapped).groupBy(*keys, "year", "quarter").agg(F.count(F.lit(1)).alias(name))
 
 
-def post_type_counts(posts_mapped: DataFrame) -> DataFrame:
-    """Mapped posts per (country, year, quarter, post_type_id)."""
-    return quarterly_counts(posts_mapped, ["country", "post_type_id"], "post_count")
-
-
 def activity_counts(activity: DataFrame, user_countries: DataFrame) -> DataFrame:
     """Paired activity rows per (kind, country, year, quarter), sparse.
 

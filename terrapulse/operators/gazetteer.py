@@ -168,7 +168,7 @@ def check_rows(cleaned_rows: DataFrame) -> DataFrame:
     )
     return (
         cleaned_rows.select("page_id", "row_ord", F.explode(F.filter(checks, lambda x: x.isNotNull())).alias("v"))
-        .select(F.col("page_id").cast("long"), F.col("row_ord").cast("long"), "v.check", "v.found")
+        .select(F.col("page_id").cast("long"), F.col("row_ord").cast("int"), "v.check", "v.found")
     )
 
 
@@ -180,7 +180,7 @@ def check_country_count(gaz: DataFrame, valid: DataFrame) -> DataFrame:
         F.max("found").alias("found"), F.max("expected").alias("expected")
     )
     return both.where(F.col("found") != F.col("expected")).select(
-        F.lit(None).cast("long").alias("page_id"), F.lit(None).cast("long").alias("row_ord"),
+        F.lit(None).cast("long").alias("page_id"), F.lit(None).cast("int").alias("row_ord"),
         F.lit("country_count").alias("check"), F.col("found").cast("long"),
     )
 

@@ -7,18 +7,16 @@ A token matches a location when it occurs anywhere in the lower-cased location
 A direct plan joins every location with every token and tests ``contains``:
 locations x tokens comparisons, as a nested-loop join. ``match_locations``
 instead turns it into an equi-join. Each token is keyed by its first three
-characters (the whole token when shorter); each distinct location is exploded
-into its distinct substrings of the key lengths in use; the join on the key
-yields only candidates whose prefix occurs in the location, and ``contains``
-confirms them. A token that occurs in a location always has its prefix among
-the location's substrings, so no match is lost. Work grows with the total
-location length, not with locations x tokens.
+characters (the whole token when shorter). Each distinct location gives one short
+piece of text for each of its characters: what follows from there, no longer than the longest
+token. The join on a piece's first characters yields the candidates, and a token matches if
+the piece starts with it. Pieces carry a digest of their location instead of its text, so their
+size does not depend on the location's length, and work grows with the total length of all locations.
 
 The token table comes from reference data (gazetteer, cities, aliases) and
 stays small while locations grow with the members. Its size is measured first:
-under ``BROADCAST_TOKEN_BYTES`` the tokens are broadcast, so the exploded
-substrings are never shuffled and stay in the partitions of their distinct
-location, where the per-location winner is picked without a further exchange.
+under ``BROADCAST_TOKEN_BYTES`` the tokens are broadcast, so pieces are never
+shuffled: each task keeps only the best match of each location it holds.
 Above the bound both sides are hash partitioned by key instead.
 """
 
@@ -32,23 +30,23 @@ KEY_LENGTH = 3
 BROADCAST_TOKEN_BYTES = 32 * 1024 * 1024
 
 
-def _token_stats(tokens: DataFrame, key_length: int) -> tuple[list[int], int]:
-    """(key lengths in use, approximate bytes) of the token table, in one small aggregate.
+def _token_stats(tokens: DataFrame, key_length: int) -> tuple[list[int], int, int]:
+    """Key lengths in use, length of the longest token and approximate bytes of the table, in one small aggregate.
 
     The set of key lengths has at most ``key_length`` values, so the single
     returned row is bounded whatever the table size.
     """
     row = tokens.agg(
         F.collect_set(F.least(F.length("token"), F.lit(key_length))).alias("lengths"),
+        F.coalesce(F.max(F.length("token")), F.lit(0)).alias("longest"),
         F.coalesce(F.sum(F.octet_length("token") * 2 + F.octet_length("country") + 24), F.lit(0)).alias("bytes"),
     ).first()
-    return sorted(k for k in row["lengths"] if k > 0), int(row["bytes"])
+    return sorted(row["lengths"]), row["longest"], int(row["bytes"])
 
 
-def substrings_of_length(text: F.Column, k: int) -> F.Column:
-    """All substrings of ``k`` characters (the whole text when shorter)."""
-    starts = F.sequence(F.lit(1), F.greatest(F.length(text) - (k - 1), F.lit(1)))
-    return F.transform(starts, lambda i: F.substring(text, i, F.lit(k)))
+def pieces(text: F.Column, longest: int) -> F.Column:
+    """The distinct texts of up to ``longest`` characters that start at each character of ``text``."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{1,{longest}}}))"), F.lit(1)))
 
 
 def _no_tokens(rows: DataFrame) -> DataFrame:
@@ -58,42 +56,30 @@ def _no_tokens(rows: DataFrame) -> DataFrame:
     )
 
 
-def _winner() -> F.Column:
-    """The lowest (tier, country_ord) candidate; NULL when a location has none.
-
-    The ordering key is NULL on rows without a candidate (a struct of NULLs
-    would otherwise sort first), and ``min_by`` skips NULL keys.
-    """
-    order = F.when(F.col("token").isNotNull(), F.struct("tier", "country_ord", "token"))
-    return F.min_by(F.struct("country", "tier", "token"), order)
-
-
 def resolve_locations(distinct: DataFrame, tokens: DataFrame, key_length: int = KEY_LENGTH) -> DataFrame:
     """Adds the winning (country, tier, token) to rows with unique non-NULL ``location``.
 
     Extra columns of ``distinct`` (a member count, say) are kept; a location
-    that no token matches gets NULLs. Each location is exploded into its keys
-    and left-joined to the tokens on key and containment, so unmatched
-    locations survive the join, and one aggregate per location picks the
-    winner. With broadcast tokens that aggregate runs in the partitions of
-    ``distinct`` without an exchange.
+    that no token matches gets NULLs.
     """
     rows = distinct.where(F.col("location").isNotNull())
     toks = tokens.where(F.length("token") > 0).select(
         "country", "country_ord", "tier", "token", F.substring("token", 1, key_length).alias("_token_key"),
     )
-    lengths, size = _token_stats(toks, key_length)
+    lengths, longest, size = _token_stats(toks, key_length)
     if not lengths:
         return _no_tokens(rows)
-    lowered = F.lower("location")
-    grams = F.array_distinct(F.flatten(F.array(*[substrings_of_length(lowered, k) for k in lengths])))
-    keyed = rows.select("*", lowered.alias("_lowered"), F.explode(grams).alias("_key"))
+    digest = F.unhex(F.md5("location"))
+    keyed = rows.select(digest.alias("_location"), F.explode(pieces(F.lower("location"), longest)).alias("_piece"))
+    keys = F.array_distinct(F.array(*[F.substring("_piece", 1, k) for k in lengths]))
+    keyed = keyed.select("*", F.explode(keys).alias("_token_key"))
     side = F.broadcast(toks) if size <= BROADCAST_TOKEN_BYTES else toks
-    cond = (keyed["_key"] == side["_token_key"]) & keyed["_lowered"].contains(side["token"])
-    joined = keyed.join(side, cond, "left")
-    return joined.groupBy(*rows.columns).agg(_winner().alias("_w")).select(
-        *rows.columns, F.col("_w.country").alias("country"), F.col("_w.tier").cast("int").alias("tier"),
-        F.col("_w.token").alias("token"),
+    found = keyed.join(side, "_token_key").where(F.col("_piece").startswith(F.col("token")))
+    winner = F.min_by(F.struct("country", "tier", "token"), F.struct("tier", "country_ord", "token")).alias("_winner")
+    found = found.groupBy("_location").agg(winner)
+    return rows.withColumn("_location", digest).join(found, "_location", "left").select(
+        *rows.columns, F.col("_winner.country").alias("country"), F.col("_winner.tier").cast("int").alias("tier"),
+        F.col("_winner.token").alias("token"),
     )
 
 

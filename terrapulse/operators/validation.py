@@ -143,38 +143,51 @@ def typed_comments(dump: DataFrame) -> tuple[DataFrame, DataFrame]:
     return good, _quarantine(s.where(reason.isNotNull()), reason)
 
 
-def dump_members(dump: DataFrame) -> DataFrame:
-    """Usable member records as (id, location) with the location field verbatim."""
-    s = _source(dump, "users")
-    uid = strict_long(field(USER_ID))
-    return s.where(_wide_enough() & uid.isNotNull()).select(uid.alias("id"), field(USER_LOCATION).alias("location"))
-
-
-def dump_activity(dump: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(activity, quarantine) of usable question, answer and comment records.
-
-    Activity rows: (source, record, kind, owner_user_id, date_text). Posts need
-    type field '1' or '2'; comments by the system user (-1) drop. Records with
-    too few fields or an unusable id or owner are quarantined.
+def read_dump(dump: DataFrame) -> DataFrame:
+    """What the activity report needs of each record, so that a stored copy spares later steps the parsing.
+
+    ``kind`` is ``member``, ``question``, ``answer`` or ``comment``; other posts and comments by the
+    system user (-1) are left out. ``member`` is the member's or author's id, ``location`` a
+    member's location and ``date_text`` an activity's date, both verbatim; ``creation_date`` is NULL
+    unless that date is exactly ``yyyy-MM-ddTHH:mm:ss.SSS``. A record with too few fields or an unusable id or
+    author has a ``reason``. Only records that may end in quarantine keep their ``record`` text.
     """
-    s = split_dump(dump.where(F.col("source").isin("posts", "comments")))
-    is_post = F.col("source") == "posts"
-    rid = strict_long(field(0))
-    owner = F.when(is_post, strict_long(field(POST_OWNER))).otherwise(strict_long(field(COMMENT_USER)))
+    s = split_dump(dump.where(F.col("source").isin(list(MIN_FIELDS))))
+    is_member, is_post = F.col("source") == "users", F.col("source") == "posts"
+    member = strict_long(F.when(is_member, field(USER_ID)).when(is_post, field(POST_OWNER)).otherwise(field(COMMENT_USER)))
     reason = (
         F.when(~_wide_enough(), F.lit("short_record"))
-        .when(rid.isNull(), F.lit("bad_id"))
-        .when(owner.isNull(), F.lit("bad_owner"))
+        .when(strict_long(field(0)).isNull(), F.lit("bad_id"))
+        .when(member.isNull(), F.lit("bad_owner"))
+    )
+    kind = (
+        F.when(is_member, F.lit("member"))
+        .when(is_post & (field(POST_TYPE) == "1"), F.lit("question"))
+        .when(is_post & (field(POST_TYPE) == "2"), F.lit("answer"))
+        .when(~is_post & (member != SYSTEM_USER), F.lit("comment"))
     )
-    usable = s.where(reason.isNull())
-    kind = F.when(is_post & (field(POST_TYPE) == "1"), F.lit("question")).when(
-        is_post & (field(POST_TYPE) == "2"), F.lit("answer")
-    ).when(~is_post, F.lit("comment"))
-    act = usable.select(
-        "source", "record", kind.alias("kind"), owner.alias("owner_user_id"),
-        F.when(is_post, field(POST_CREATED)).otherwise(field(COMMENT_CREATED)).alias("date_text"),
-    ).where(F.col("kind").isNotNull() & ~((F.col("kind") == "comment") & (F.col("owner_user_id") == SYSTEM_USER)))
-    return act, _quarantine(s.where(reason.isNotNull()), reason)
+    date = F.when(is_post, field(POST_CREATED)).when(~is_member, field(COMMENT_CREATED))
+    rows = s.select(
+        "source", "record", reason.alias("reason"), kind.alias("kind"), field(0).alias("id_text"), member.alias("member"),
+        F.when(is_member, field(USER_LOCATION)).alias("location"), date.alias("date_text"), parse_strict_timestamp(date).alias("creation_date"),
+    ).where("reason is not null or kind is not null")
+    suspect = F.col("reason").isNotNull() | ((F.col("kind") != "member") & F.col("creation_date").isNull())
+    return rows.withColumn("record", F.when(suspect, F.col("record")))
+
+
+def dump_members(records: DataFrame) -> DataFrame:
+    """Usable members of ``read_dump`` as (id, location)."""
+    return records.where("reason is null and kind = 'member'").select(F.col("member").alias("id"), "location")
+
+
+def dump_activity(records: DataFrame) -> DataFrame:
+    """Usable questions, answers and comments of ``read_dump``, the author in ``owner_user_id``."""
+    return records.where("reason is null and kind <> 'member'").withColumnRenamed("member", "owner_user_id").drop("reason", "location")
+
+
+def unusable(records: DataFrame) -> DataFrame:
+    """Records of ``read_dump`` that can't be used: (source, record, reason)."""
+    return records.where("reason is not null").select("source", "record", "reason")
 
 
 def duplicate_keys(df: DataFrame, key: str, value: str) -> DataFrame:

@@ -119,30 +119,22 @@ def duplicate_mapped_users(spark: SparkSession, data_dir: str, strict: bool = Fa
 def join_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts before and after each mapping join, in one row.
 
-    Joined row counts are computed from per-member counts (posts per owner
-    times mapped rows per member), without materializing the joined rows.
+    Each table is read once and counted per member. A member's posts times their mapped rows
+    is what the join would give, so joined rows are never made.
     """
     t = _t(spark, data_dir)
-    um = _user_countries(t)
-    maps_per_id = um.groupBy("id").agg(F.count(F.lit(1)).alias("m"))
-
-    def joined_count(df: DataFrame, owner: str, name: str) -> DataFrame:
-        per_owner = df.where(F.col(owner).isNotNull()).groupBy(F.col(owner).alias("id")).agg(F.count(F.lit(1)).alias("n"))
-        return per_owner.join(maps_per_id, "id").agg(F.coalesce(F.sum(F.col("n") * F.col("m")), F.lit(0)).cast("long").alias(name))
-
-    parts = [
-        t.users().agg(F.count(F.lit(1)).alias("users"), F.count_if(F.col("location").isNull()).alias("users_null_location")),
-        um.agg(F.count(F.lit(1)).alias("users_mapped")),
-        t.posts().agg(F.count(F.lit(1)).alias("posts_before")),
-        joined_count(t.posts(), "owner_user_id", "posts_after"),
-        t.comments().agg(F.count(F.lit(1)).alias("comments_before")),
-        joined_count(t.comments(), "user_id", "comments_after"),
-    ]
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p, allowMissingColumns=True)
-    cols = ["users", "users_null_location", "users_mapped", "posts_before", "posts_after", "comments_before", "comments_after"]
-    return stacked.agg(*[F.max(c).cast("long").alias(c) for c in cols])
+    mapped = t.mappings().groupBy("location").agg(F.count(F.lit(1)).alias("mapped"))
+    users = t.users().join(mapped, "location", "left").groupBy("id").agg(
+        F.count(F.lit(1)).alias("users"), F.count_if(F.col("location").isNull()).alias("users_null_location"), F.sum("mapped").alias("users_mapped"),
+    )
+    posts = t.posts().groupBy(F.col("owner_user_id").alias("id")).agg(F.count(F.lit(1)).alias("posts_before"))
+    comments = t.comments().groupBy(F.col("user_id").alias("id")).agg(F.count(F.lit(1)).alias("comments_before"))
+    counts = users.unionByName(posts, allowMissingColumns=True).unionByName(comments, allowMissingColumns=True)
+    per_member = counts.groupBy("id").agg(*[F.sum(c).alias(c) for c in counts.columns if c != "id"])
+    joined = F.when(F.col("id").isNotNull(), F.col("users_mapped"))
+    per_member = per_member.withColumns({"posts_after": F.col("posts_before") * joined, "comments_after": F.col("comments_before") * joined})
+    names = ["users", "users_null_location", "users_mapped", "posts_before", "posts_after", "comments_before", "comments_after"]
+    return per_member.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in names])
 
 
 def location_mapping_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -172,6 +172,24 @@ def growth_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_quality(_dense(spark, data_dir))
 
 
+TREND_QUALITY_SQL = f"""
+SELECT kind, country, CAST(row_number() OVER (PARTITION BY kind ORDER BY round(slope, 9) DESC, country) AS INTEGER) AS rank, slope, r_squared
+FROM (SELECT kind, country, regr_slope(count, x) AS slope, CASE WHEN min(count) < max(count) THEN regr_r2(count, x) END AS r_squared
+      FROM (SELECT *, (year * 4 + quarter - 1) - (2008 * 4 + 2) AS x FROM ({DENSE_REPORT_SQL})) GROUP BY kind, country)
+"""
+
+
+def trend_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every country's growth slope and rank, with the share of its ups and downs that the line explains.
+
+    That share is NULL where all counts are equal.
+    """
+    x, y = F.col("x").cast("double"), F.col("count").cast("double")
+    explained = F.when(F.min("count") < F.max("count"), F.regr_r2(y, x)).alias("r_squared")
+    fits = tr.calendar_position(_dense(spark, data_dir)).groupBy("kind", "country").agg(F.regr_slope(y, x).alias("slope"), explained)
+    return tr.rank_trends(fits).select("kind", "country", "rank", "slope", "r_squared")
+
+
 def quarterly_shares(dense: DataFrame) -> DataFrame:
     """Adds ``total`` (all countries of the kind in the quarter) and ``share`` = count / total.
 

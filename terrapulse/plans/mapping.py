@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from terrapulse.operators import gazetteer as gz
 from terrapulse.operators import matching as mt
+from terrapulse.operators import suggestions as sg
 from terrapulse.plans.inputs import SiteTables
 from terrapulse.sources.json_docs import read_gazetteer, write_gazetteer, write_tokens
 from terrapulse.sources.mapping_file import read_mappings, write_mappings
@@ -207,3 +208,23 @@ def mapping_matcher_disagreement(spark: SparkSession, data_dir: str) -> DataFram
     return joined.where(differs).select(
         "location", "mapped_country", F.col("country").alias("matched_country"), "users_count"
     )
+
+
+# Locations whose checksum is divisible by this are held out from learning, to measure the suggestions.
+HOLD_OUT_EVERY = 5
+
+
+def location_country_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """A suggested country, with its confidence, for each member location that the mapping table lacks.
+
+    Held-out locations of the mapping table get one too; how many of these are right is written beside the result.
+    """
+    t = _t(spark, data_dir)
+    out = run_dir(spark, "location_model", out_dir)
+    held_out = F.crc32("location") % HOLD_OUT_EVERY == 0
+    model = sg.learn_countries(t.mappings().where(~held_out))
+    suggested = sg.suggest(sg.open_locations(t.users(), t.mappings(), held_out), model)
+    suggested.select("location", "held_out", "users_count", "country", "confidence").write.parquet(f"{out}/suggestions")
+    suggested = spark.read.parquet(f"{out}/suggestions")
+    write_tsv(sg.accuracy(suggested, t.mappings()), f"{out}/accuracy")
+    return suggested

@@ -6,6 +6,8 @@ strict validation lists every condition under which a strict run fails.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from terrapulse.operators import activity as act
 from terrapulse.operators import validation as v
 from terrapulse.plans.inputs import SiteTables
 from terrapulse.sources.mapping_file import read_mappings
-from terrapulse.sources.records import MIN_FIELDS, SEPARATOR, read_record_file, typed_by_position, write_record_file
+from terrapulse.sources.records import MIN_FIELDS, read_record_file, typed_by_position, write_by_kind, write_record_file
 from terrapulse.sources.tables import cut_lineage, run_dir
 from terrapulse.sources.tsv import write_tsv
 
@@ -188,33 +190,36 @@ def dump_comments_typed(spark: SparkSession, data_dir: str, out_dir: str | None
     return _typed(spark, data_dir, "comments", out_dir)
 
 
-def _paired_dump_activity(dump: DataFrame, mappings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    members = act.map_users(v.dump_members(dump), mappings)
-    activity, quarantine = v.dump_activity(dump)
-    paired = activity.join(members.withColumnRenamed("id", "owner_user_id"), "owner_user_id")
-    return paired, quarantine
+def _parsed(dump: DataFrame, path: str) -> DataFrame:
+    """Parses the dump once and returns the stored result."""
+    parsed = v.read_dump(dump)
+    parsed.write.parquet(path)
+    return dump.sparkSession.read.schema(parsed.schema).parquet(path)
+
+
+def _bad_dates(paired: DataFrame) -> DataFrame:
+    return paired.where(F.col("creation_date").isNull()).select("source", "record", F.lit("bad_date").alias("reason"))
 
 
-def report_from_records(dump: DataFrame, mappings: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(sparse report, quarantine) from raw records.
+def report_from_records(records: DataFrame, mappings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(sparse report, quarantine) from the records that ``validation.read_dump`` gives.
 
-    Every unusable member, post and comment record is quarantined. Dates must be
-    exactly ``yyyy-MM-ddTHH:mm:ss.SSS``; paired rows with another
-    date are quarantined instead of counted.
+    Every unusable member, post and comment record is quarantined, and every pair of an activity
+    with an invalid date and a mapped member. Valid activity is counted per author
+    before it meets the members, so only the invalid dates are joined row by row.
     """
-    paired, quarantine = _paired_dump_activity(dump, mappings)
-    dated = paired.withColumn("creation_date", parse_strict_timestamp("date_text"))
-    bad_dates = dated.where(F.col("creation_date").isNull()).select("source", "record", F.lit("bad_date").alias("reason"))
-    good = dated.where(F.col("creation_date").isNotNull())
-    report = act.quarterly_counts(good, ["kind", "country"])
-    return report, quarantine.unionByName(v.typed_users(dump)[1]).unionByName(bad_dates)
+    members = act.map_users(v.dump_members(records), mappings)
+    activity = v.dump_activity(records)
+    report = act.activity_counts(activity.where(F.col("creation_date").isNotNull()), members)
+    bad = act.with_countries(activity.where(F.col("creation_date").isNull()), members)
+    return report, v.unusable(records).unionByName(_bad_dates(bad))
 
 
 def dump_activity_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Sparse quarterly report from raw records; quarantine and per-kind reports are written."""
     t = SiteTables(spark, data_dir)
     out = run_dir(spark, "dump_report", out_dir)
-    report, quarantine = report_from_records(t.dump(), t.mappings())
+    report, quarantine = report_from_records(_parsed(t.dump(), f"{out}/parsed"), t.mappings())
     write_tsv(quarantine, f"{out}/quarantine")
     report.write.mode("overwrite").partitionBy("kind").parquet(f"{out}/report")
     return spark.read.parquet(f"{out}/report").select("kind", "country", "year", "quarter", "count")
@@ -233,7 +238,7 @@ def strict_violations(dump: DataFrame, mappings: DataFrame) -> DataFrame:
         F.lit("location_mappings").alias("source"), F.lit("duplicate_mapping_key").alias("reason"),
         F.col("location").alias("record"), F.col("n").alias("occurrences"),
     )
-    members = act.map_users(v.dump_members(dump), mappings)
+    members = act.map_users(v.dump_members(v.read_dump(dump)), mappings)
     dup_users = members.groupBy("id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1).select(
         F.lit("users").alias("source"), F.lit("duplicate_mapped_user").alias("reason"),
         F.col("id").cast("string").alias("record"), F.col("n").alias("occurrences"),
@@ -271,16 +276,20 @@ def record_file_round_trip(spark: SparkSession, data_dir: str, out_dir: str | No
     return typed_by_position(records, [("id", "bigint"), ("country", "string")], exact=True, strict=True, empty_text=True)
 
 
-def _kind_rows(paired: DataFrame) -> DataFrame:
-    """(kind, id, date, country) with id and date as they stand in the record."""
-    return paired.select("kind", F.split("record", SEPARATOR, -1)[0].alias("id"), F.col("date_text").alias("date"), "country")
+def store_paired(records: DataFrame, members: DataFrame, path: str) -> DataFrame:
+    """Usable activity joined to its authors' countries once, stored in a folder for each kind."""
+    paired = act.with_countries(v.dump_activity(records), members)
+    write_by_kind(paired, path)
+    return records.sparkSession.read.schema(paired.schema).parquet(path)
 
 
 def write_kind_record_files(paired: DataFrame, path: str) -> None:
-    """One folder of (id, date, country) record files for each of questions, answers and comments."""
-    rows = _kind_rows(paired)
+    """One folder of (id, date, country) record files for each of questions, answers and comments.
+
+    Id and date are written as they stand in the dump.
+    """
     for kind in KINDS:
-        write_record_file(rows.where(F.col("kind") == kind).drop("kind"), f"{path}/{kind}")
+        write_record_file(paired.where(F.col("kind") == kind).select("id_text", "date_text", "country"), f"{path}/{kind}")
 
 
 def read_kind_record_files(spark: SparkSession, path: str) -> DataFrame:
@@ -294,23 +303,28 @@ def record_files_by_kind(spark: SparkSession, data_dir: str, out_dir: str | None
     """Raw activity with its author's country, as separate record files for each kind."""
     t = SiteTables(spark, data_dir)
     out = run_dir(spark, "record_files_by_kind", out_dir)
-    write_kind_record_files(_paired_dump_activity(t.dump(), t.mappings())[0], out)
-    return read_kind_record_files(spark, out)
+    records = _parsed(t.dump(), f"{out}/parsed")
+    paired = store_paired(records, act.map_users(v.dump_members(records), t.mappings()), f"{out}/paired")
+    write_kind_record_files(paired, f"{out}/activity")
+    return read_kind_record_files(spark, f"{out}/activity")
 
 
 def report_from_record_files(spark: SparkSession, records_dir: str, mapping_file: str, out_dir: str | None = None) -> DataFrame:
     """The sparse report from a dump as delivered: folders ``users``, ``posts`` and ``comments`` of record files.
 
     Writes mapped members and the activity of each kind as record files, the quarantine,
-    and the report of each kind as escaped TSV.
+    and the report of each kind as escaped TSV. Record files are read and joined once; all
+    outputs come from the stored result.
     """
     out = run_dir(spark, "record_file_report", out_dir)
     parts = [read_record_file(spark, f"{records_dir}/{s}").select(F.lit(s).alias("source"), "record") for s in MIN_FIELDS]
-    dump, mappings = parts[0].union(parts[1]).union(parts[2]), read_mappings(spark, mapping_file)
-    write_record_file(act.map_users(v.dump_members(dump), mappings).select("id", "country"), f"{out}/members")
-    write_kind_record_files(_paired_dump_activity(dump, mappings)[0], f"{out}/activity")
-    report, quarantine = report_from_records(dump, mappings)
-    write_tsv(quarantine, f"{out}/quarantine")
+    records = _parsed(reduce(DataFrame.union, parts), f"{out}/parsed")
+    members = act.map_users(v.dump_members(records), read_mappings(spark, mapping_file))
+    write_record_file(members, f"{out}/members")
+    paired = store_paired(records, members, f"{out}/paired")
+    write_kind_record_files(paired, f"{out}/activity")
+    write_tsv(v.unusable(records).unionByName(_bad_dates(paired)), f"{out}/quarantine")
+    report = act.quarterly_counts(paired.where(F.col("creation_date").isNotNull()), ["kind", "country"])
     report = cut_lineage(report.select("kind", "country", "year", "quarter", "count"))
     for kind in KINDS:
         write_tsv(report.where(F.col("kind") == kind).drop("kind"), f"{out}/report/{kind}")

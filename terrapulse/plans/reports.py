@@ -12,6 +12,8 @@ Two ways to the same counts:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,9 @@ from terrapulse.functions.columns import with_quarter
 from terrapulse.operators import activity as act
 from terrapulse.operators.periods import in_calendar, report_grid, zero_fill
 from terrapulse.plans.inputs import SiteTables
+from terrapulse.sources.mapping_file import read_mappings
 from terrapulse.sources.records import write_by_kind
-from terrapulse.sources.tables import run_dir
+from terrapulse.sources.tables import read_catalog_table, run_dir
 from terrapulse.sources.tsv import expose_table, read_tsv, write_merged_report, write_report, write_tsv
 
 USERS_MAPPED_SCHEMA = "id bigint, country string"
@@ -302,24 +305,43 @@ def dense_activity_report(spark: SparkSession, data_dir: str, out_dir: str | Non
     return questions.unionByName(answers).unionByName(comments)
 
 
-def sparse_activity_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Sparse counts per kind, each kind saved as one sorted TSV file.
+def save_by_kind(sparse: DataFrame, out: str) -> DataFrame:
+    """Saves a sparse report as one sorted TSV file per kind and returns it as read back.
 
     Files are ordered by country, year, quarter with NULLs first; an existing
     output path fails the job rather than being overwritten.
     """
-    t = _tables(spark, data_dir)
-    out = run_dir(spark, "sparse_report", out_dir)
-    sparse = act.sparse_report(t.users(), t.posts(), t.comments(), t.mappings()).cache()
+    sparse = sparse.cache()
     try:
         parts = []
         for kind in act.KINDS:
             path = f"{out}/{kind}"
             write_report(sparse.where(F.col("kind") == kind).drop("kind"), path, ["country", "year", "quarter"])
-            parts.append(read_tsv(spark, path, REPORT_SCHEMA).select(F.lit(kind).alias("kind"), "*"))
+            parts.append(read_tsv(sparse.sparkSession, path, REPORT_SCHEMA).select(F.lit(kind).alias("kind"), "*"))
     finally:
         sparse.unpersist()
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    return reduce(DataFrame.unionByName, parts)
+
+
+def sparse_activity_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Sparse counts per kind, each kind saved as one sorted TSV file."""
+    t = _tables(spark, data_dir)
+    return save_by_kind(act.sparse_report(t.users(), t.posts(), t.comments(), t.mappings()), run_dir(spark, "sparse_report", out_dir))
+
+
+def report_from_catalog(spark: SparkSession, namespace: str, mapping_file: str, out_dir: str | None = None) -> DataFrame:
+    """The sparse report on catalog tables: ``users``, ``posts`` and ``comments`` of ``namespace``, and a mapping file.
+
+    Columns are Id and Location; Id, PostTypeId, CreationDate and OwnerUserId; Id, CreationDate and UserId, in any
+    letter case and order, among any others.
+    """
+    def table(name: str, **columns: str) -> DataFrame:
+        df = read_catalog_table(spark, f"{namespace}.{name}")
+        own = {c.lower(): c for c in df.columns}
+        return df.select(*[df[own[c.lower()]].alias(alias) for alias, c in columns.items()])
+
+    users = table("users", id="Id", location="Location")
+    posts = table("posts", id="Id", post_type_id="PostTypeId", creation_date="CreationDate", owner_user_id="OwnerUserId")
+    comments = table("comments", id="Id", creation_date="CreationDate", user_id="UserId")
+    report = act.sparse_report(users, posts, comments, read_mappings(spark, mapping_file))
+    return save_by_kind(report, run_dir(spark, "catalog_report", out_dir))

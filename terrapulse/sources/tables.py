@@ -17,10 +17,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
     return df.select(*columns) if columns else df
 
 
-def read_catalog_table(spark: SparkSession, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Scans a table registered in the session catalog."""
-    df = spark.read.table(name)
-    return df.select(*columns) if columns else df
+def read_catalog_table(spark: SparkSession, name: str) -> DataFrame:
+    """Scans a table that a catalog knows by ``name``."""
+    return spark.read.table(name)
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -110,3 +110,12 @@ def test_summary_adds_up(spark, sf001):
     users = t.users().where("location is not null")
     assert s.matched_users + s.unmatched_users == users.count()
     assert s.matched_locations + s.unmatched_locations == users.select("location").distinct().count()
+
+
+def test_pieces_of_long_locations_stay_short(spark):
+    toks = spark.createDataFrame(TOKENS, TOKEN_SCHEMA)
+    long = "".join(chr(0x4E00 + i % 5000) for i in range(10_000)) + " Lagos"
+    locs = spark.createDataFrame([(long,), ("é" * 10_000,)], "location string")
+    got = {r.location: r.country for r in mt.match_locations(locs, toks).collect()}
+    assert got == {long: "Nigeria", "é" * 10_000: None}
+    assert locs.select(F.array_max(F.transform(mt.pieces("location", 7), F.length)).alias("n")).agg(F.max("n")).first()[0] == 7

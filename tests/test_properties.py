@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from helpers import assert_same_bag, rows_of
 from terrapulse.operators import activity as act
 from terrapulse.operators import matching as mt
+from terrapulse.operators import validation as v
 from terrapulse.plans import mapping as mp
 from terrapulse.plans import raw
 from terrapulse.plans.inputs import SiteTables
@@ -86,7 +87,7 @@ def _as_records(t: SiteTables):
 def test_records_report_equals_table_report_on_clean_input(spark, sf001):
     t = SiteTables(spark, sf001)
     dump, users, posts, comments = _as_records(t)
-    from_records, quarantine = raw.report_from_records(dump, t.mappings())
+    from_records, quarantine = raw.report_from_records(v.read_dump(dump), t.mappings())
     from_tables = act.sparse_report(users, posts.where(F.col("id").isNotNull()), comments.where(F.col("id").isNotNull()), t.mappings())
     assert_same_bag(
         rows_of(from_records.select("kind", "country", "year", "quarter", "count")),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from helpers import assert_same_bag, duck, rows_of, sql_rows
 from terrapulse.operators import activity as act
 from terrapulse.operators import trends as tr
-from terrapulse.plans import audits, exports, growth, mapping, raw, reports
+from terrapulse.plans import audits, community, exports, growth, mapping, raw, reports
 
 PAIRS = [
     (reports.users_mapped, reports.MAPPED_MEMBERS_SQL),
@@ -34,6 +34,11 @@ PAIRS = [
     (growth.trend_curves, growth.TREND_CURVES_SQL),
     (growth.relative_growth_ranking, growth.RELATIVE_GROWTH_SQL),
     (growth.growth_quality, growth.GROWTH_QUALITY_SQL),
+    (growth.trend_quality, growth.TREND_QUALITY_SQL),
+    (community.first_answer_times, community.FIRST_ANSWER_TIMES_SQL),
+    (community.tag_growth_by_country, community.TAG_GROWTH_SQL),
+    (community.contributor_retention, community.CONTRIBUTOR_RETENTION_SQL),
+    (community.answer_flows, community.ANSWER_FLOWS_SQL),
     (growth.country_share_by_quarter, growth.COUNTRY_SHARE_SQL),
     (audits.join_retention, audits.JOIN_RETENTION_SQL),
     (audits.duplicate_mapping_keys, audits.DUPLICATE_MAPPING_KEYS_SQL),

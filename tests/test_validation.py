@@ -83,7 +83,7 @@ def test_width_and_id_checks(dump):
 
 
 def test_lenient_report_quarantines_and_counts(dump, mappings):
-    report, quarantine = raw.report_from_records(dump, mappings)
+    report, quarantine = raw.report_from_records(v.read_dump(dump), mappings)
     got = sorted(map(tuple, report.collect()))
     # Post 10 and comment 20 by member 1 (Norway) count; 13 and 14 have bad dates.
     assert got == [("comment", "Norway", 2020, 1, 1), ("question", "Norway", 2020, 1, 1)]
@@ -139,5 +139,5 @@ def test_report_quarantines_unusable_members(spark):
 
     # Made-up records: a member with a bad id and one that is too short.
     dump = spark.createDataFrame([("users", "\x01".join(["abc", *["x"] * 13])), ("users", "1\x01x")], "source string, record string")
-    _, quarantine = report_from_records(dump, spark.createDataFrame([], "location string, country string"))
+    _, quarantine = report_from_records(v.read_dump(dump), spark.createDataFrame([], "location string, country string"))
     assert sorted(r["reason"] for r in quarantine.collect()) == ["bad_id", "short_record"]
