@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import string
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
@@ -29,13 +30,16 @@ from terrapulse.functions import ship_with_tasks
 from terrapulse.llm.texts import map_texts, store, window_hashes, word_hashes
 
 KINDS = ("email", "ip", "card", "phone", "other")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# An e-mail address is such a domain and the run of these characters before it.
+DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+ADDRESS_CHARACTERS = string.ascii_letters + string.digits + "._%+-"
+# Starting only where a run of digits starts keeps long runs from being tried at every digit.
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
-# A word that may be an identifier: a digit, and at least five letters, digits or joining marks.
-IDENTIFIER = re.compile(r"(?=\S*[0-9])[\w@#./+-]{4,}\w")
+# May be an identifier if a digit is in it or follows in its word: at least five letters, digits or joining marks.
+IDENTIFIER = re.compile(r"(?<![\w@#./+-])[\w@#./+-]{4,}\w")
 
 # A word in which a formatted span or an identifier may start.
 MARKED = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
@@ -55,13 +59,29 @@ def passes_luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def addresses(text: str) -> Iterator[tuple[int, int]]:
+    """Start and end of each e-mail address, leftmost first; none reaches into the one before."""
+    free = 0
+    for domain in DOMAIN.finditer(text):
+        start = free + len(text[free : domain.start()].rstrip(ADDRESS_CHARACTERS))
+        free = domain.start() + 1
+        if start < domain.start():
+            yield start, domain.end()
+            free = domain.end()
+
+
+def is_ip_part(digits: str) -> bool:
+    digits = digits.lstrip("0")
+    return len(digits) <= 3 and int(digits or 0) <= 255
+
+
 def formatted(text: str) -> list[Span]:
     """Spans of the four fixed formats, by start, then kind."""
     found: list[Span] = []
     if "@" in text:
-        found += [(*m.span(), "email") for m in EMAIL.finditer(text)]
+        found += [(*span, "email") for span in addresses(text)]
     if DIGIT.search(text):
-        found += [(*m.span(), "ip") for m in IP.finditer(text) if all(int(p) <= 255 for p in m[0].split("."))]
+        found += [(*m.span(), "ip") for m in IP.finditer(text) if all(map(is_ip_part, m[0].split(".")))]
         for m in CARD.finditer(text):
             if m.end() - m.start() >= 12:
                 digits = m[0].replace(" ", "").replace("-", "")
@@ -82,7 +102,8 @@ def marked(text: str, base: list[Span]) -> Iterator[tuple[int, Span | None, Span
         here = at
         while at < len(base) and base[at][0] < m.end():
             at += 1
-        hit = DIGIT.search(m[0]) and IDENTIFIER.search(m[0])
+        hit = IDENTIFIER.search(m[0])
+        hit = hit and DIGIT.search(m[0], hit.start()) and hit
         identifier = (m.start() + hit.start(), m.start() + hit.end(), "other") if hit else None
         if hit and (identifier[0] < covered or any(identifier[0] < e and identifier[1] > s for s, e, _ in base[here:at])):
             identifier = None

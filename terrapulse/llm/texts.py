@@ -16,7 +16,7 @@ from terrapulse.sources.tables import run_dir
 
 # Rows that one step of a task handles together; long texts make a step smaller.
 STEP_ROWS = 1000
-STEP_BYTES = 16 << 20
+STEP_BYTES = 4 << 20
 
 
 def map_texts(df: DataFrame, fn: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:

@@ -97,11 +97,15 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, ste
     return ToxicityModel(weights, float(w[-1]))
 
 
-def _sample(docs: DataFrame, most: int) -> list[np.ndarray]:
-    rows = docs.count()
-    chosen = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < (1 << 30) * min(1.0, most / max(rows, 1))).select("text").limit(most + most // 10)
-    found = map_texts(chosen, lambda b: {"found": [features(t).tobytes() for t in raw(b["text"])]}, "found binary").collect()
-    return [np.frombuffer(r[0], np.uint32) for r in found]
+def _chosen(rows: DataFrame, most: int) -> DataFrame:
+    """About ``most`` rows, or all, chosen by a hash of their id."""
+    return rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < (1 << 30) * min(1.0, most / max(rows.count(), 1)))
+
+
+def _features(docs: DataFrame, most: int) -> list[np.ndarray]:
+    """Features of at most a tenth more than ``most`` texts; only they leave the tasks, not the texts."""
+    found = map_texts(docs.select("text"), lambda b: {"found": [features(t).tobytes() for t in raw(b["text"])]}, "found binary")
+    return [np.frombuffer(r[0], np.uint32) for r in found.limit(most + most // 10).collect()]
 
 
 def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -113,8 +117,10 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     docs = docs.select("doc_id", "text")
     prior = labels.agg(F.avg((F.col("toxic") == 1).cast("double"))).first()[0]
     confirmed = labels.where("toxic = 1").select("doc_id").distinct()
-    toxic = _sample(docs.join(confirmed, "doc_id", "left_semi"), MOST_TOXIC)
-    return fit(toxic, _sample(docs, MOST_UNLABELLED), min(max(prior or 0.0, 1e-3), 0.5))
+    # At most a tenth more ids than MOST_TOXIC.
+    confirmed = F.broadcast(_chosen(confirmed, MOST_TOXIC).limit(MOST_TOXIC + MOST_TOXIC // 10))
+    toxic = _features(docs.join(confirmed, "doc_id", "left_semi"), MOST_TOXIC)
+    return fit(toxic, _features(_chosen(docs, MOST_UNLABELLED), MOST_UNLABELLED), min(max(prior or 0.0, 1e-3), 0.5))
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
