@@ -9,7 +9,7 @@ the pivot differ by more than 0.2 don't link. Most documents are at distance 1 f
 other, though, where pivots tell nothing apart. Regions therefore start from shingles that
 linked documents must have in common:
 
-1. All shingles stand in one order, very frequent ones last. Linked documents share some
+1. All shingles stand in one order, from rare to common. Linked documents share some
    of the first quarter of theirs; documents that share too few of it with any other can't
    link and drop out.
 2. For each shared shingle one of its documents is the pivot, and its region are the others.
@@ -42,8 +42,10 @@ WORDS = 5
 SIMILARITY = 80
 # Part of each document's shingles that is looked at first; it must exceed 1 - SIMILARITY.
 PREFIX = 0.25
-# Shingles in over one in a hundred of so many documents come last in the order.
-SAMPLE = 5_000
+# The order of shingles, from rare to common, comes from counts in about so many documents. It changes the work, not the result.
+SAMPLE = 10_000
+# Shingles in over one in so many documents are dealt to several tasks.
+FREQUENT = 100
 # New pivots that a region gets in the first turn; each further turn takes four times as many, as groups have grown together.
 PIVOTS = 8
 # 64-bit numbers with parities that documents carry into a region, so that most pairs too far apart are never made.
@@ -60,26 +62,39 @@ def set_key(found: np.ndarray) -> int | None:
     return xxhash.xxh3_64_intdigest(found.tobytes()) - (1 << 63) if len(found) else None
 
 
-def _frequent(docs: DataFrame) -> np.ndarray:
-    """Shingles of over one in a hundred documents, at most a hundred times as many as a document has."""
+def _common(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several documents of a sample have, and in how many; all others count as rarer.
+
+    There are at most a third as many as the sample has shingles.
+    """
     rows = docs.count()
     some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < (1 << 30) * min(1.0, SAMPLE / max(rows, 1))).limit(2 * SAMPLE)
     found = map_texts(some, lambda b: {"shingle": np.concatenate([np.zeros(0, np.uint64), *map(shingles, raw(b["text"]))]).view(np.int64)}, "shingle long")
-    often = found.groupBy("shingle").count().where(F.col("count") > max(2, min(rows, SAMPLE) // 100))
-    return np.sort(np.array([r[0] for r in often.select("shingle").collect()], np.int64).view(np.uint64))
+    often = found.groupBy("shingle").agg(F.count("*").cast("int").alias("n")).where("n > 2").toArrow()
+    shingle, n = often["shingle"].to_numpy().view(np.uint64), often["n"].to_numpy()
+    order = np.argsort(shingle)
+    return shingle[order], n[order]
 
 
-def _prefixes(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
+def _prefixes(docs: DataFrame) -> DataFrame:
     """``shingle``, ``set`` and ``place`` for the first part of each document's shingles; ``salt`` spreads frequent ones."""
+    common = _common(docs)
+    shared = docs.sparkSession.sparkContext.broadcast(common)
+    often = SAMPLE // FREQUENT
+
     def run(batch: pa.RecordBatch) -> dict:
+        common, counts = shared.value
         first, sets, places, salts = [], [], [], []
         for i, found in enumerate(map(shingles, raw(batch["text"]))):
-            often = np.isin(found, frequent)
-            size = min(len(found), int(np.ceil(PREFIX * len(found))) + 1)
-            first.append(np.concatenate([found[~often], found[often]])[:size])
-            sets.append(np.full(size, set_key(found) or 0, np.int64))
-            places.append(np.arange(size))
-            salts.append(np.where(np.arange(size) < (~often).sum(), 0, 1 + i % 255))
+            count = np.zeros(len(found), np.int32)
+            if len(common):
+                at = np.minimum(np.searchsorted(common, found), len(common) - 1)
+                count = np.where(common[at] == found, counts[at], 0)
+            order = np.lexsort((found, count))[: int(np.ceil(PREFIX * len(found))) + 1]
+            first.append(found[order])
+            sets.append(np.full(len(order), set_key(found) or 0, np.int64))
+            places.append(np.arange(len(order)))
+            salts.append(np.where(count[order] > often, 1 + i % 255, 0))
         return {n: np.concatenate(x) if x else [] for n, x in (("shingle", [f.view(np.int64) for f in first]), ("set", sets), ("place", places), ("salt", salts))}
 
     return map_texts(docs.select("text"), run, "shingle long, set long, place int, salt int")
@@ -157,7 +172,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     # 1. Shingles that two sets or more have in their first parts, and documents with enough of them.
     block = Window.partitionBy("shingle", "salt")
-    first = _prefixes(docs, _frequent(docs)).withColumns({"low": F.min("set").over(block), "high": F.max("set").over(block)})
+    first = _prefixes(docs).withColumns({"low": F.min("set").over(block), "high": F.max("set").over(block)})
     shared = store(first.where("low <> high or salt > 0").select("shingle", "set", "place").distinct(), "shared-shingles")
     enough = shared.groupBy("set").agg(F.count("*").alias("n")).join(sets, "set").where(F.col("n") >= (PREFIX - 1 + SIMILARITY / 100) * F.col("size") - 1e-9)
     near = store(enough.select("set", "size", "doc_id"), "near-sets")
