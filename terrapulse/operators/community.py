@@ -110,3 +110,26 @@ def answer_flows(posts: DataFrame, members: DataFrame) -> DataFrame:
     flows = asked.join(_owned_by(members, "owner_user_id", "answer_country"), "owner_user_id").groupBy("question_country", "answer_country").agg(F.sum("n").alias("answers"))
     # A partition holds one row for each country.
     return flows.withColumn("share", F.col("answers") / F.sum("answers").over(Window.partitionBy("question_country")))
+
+
+def growth_drivers(activity: DataFrame, members: DataFrame, first_year: int = CALENDAR_START[0] + 2) -> DataFrame:
+    """Each country's yearly ``activity``, its ``change`` from the year before, and what the change is made of.
+
+    ``newcomers`` began in that year, ``returned`` members paused the year before, ``lost`` ones wrote then
+    but not now (negative), and ``lasting`` is how much more those wrote who were active in both. The four add up to ``change``.
+    """
+    dated = with_quarter(activity.where(F.col("owner_user_id").isNotNull()).distinct()).where(in_calendar())
+    yearly = dated.groupBy("owner_user_id", "year").agg(F.count(F.lit(1)).alias("n"))
+    # One entry for each year of the calendar.
+    counts = yearly.groupBy("owner_user_id").agg(F.map_from_entries(F.collect_list(F.struct("year", "n"))).alias("counts"), F.min("year").alias("began"))
+    touched = F.array_distinct(F.flatten(F.transform(F.map_keys("counts"), lambda y: F.array(y, y + 1))))
+    years = counts.select("*", F.explode(F.filter(touched, lambda y: y.between(first_year, CALENDAR_END[0]))).alias("year"))
+    zero = F.lit(0).cast("bigint")
+    years = years.withColumns({"now": F.coalesce(F.col("counts")[F.col("year")], zero), "last": F.coalesce(F.col("counts")[F.col("year") - 1], zero)})
+    now, last, began = F.col("now"), F.col("last"), F.col("began") == F.col("year")
+    parts = {
+        "activity": now, "change": now - last, "newcomers": F.when(began, now), "returned": F.when(~began & (last == 0), now),
+        "lost": F.when(now == 0, -last), "lasting": F.when((now > 0) & (last > 0), now - last),
+    }
+    years = years.select("owner_user_id", "year", *[F.coalesce(c, zero).alias(n) for n, c in parts.items()])
+    return years.join(_owned_by(members, "owner_user_id"), "owner_user_id").groupBy("country", "year").agg(*[F.sum(n).alias(n) for n in parts])

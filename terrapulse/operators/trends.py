@@ -72,6 +72,34 @@ def top_growth(trends: DataFrame, k: int = 10, by: list[str] | None = None, valu
     return rank_trends(trends, by, value).where(F.col("rank") <= k)
 
 
+def turning_points(series: DataFrame, least: int = 8) -> DataFrame:
+    """Where two lines, one before and one after, fit a series best: ``x`` of the later one's first point.
+
+    Both have at least ``least`` points. ``error_reduction`` is the share of one line's squared
+    error that the two avoid. Series whose points all lie on one line have no row. A window
+    holds one series, which the calendar bounds.
+    """
+    whole = Window.partitionBy(*SERIES_KEYS)
+    in_order = whole.orderBy("x")
+    x, y = F.col("x").cast("double"), F.col("count").cast("double")
+
+    def error(window) -> F.Column:
+        left = F.regr_syy(y, x).over(window) - F.regr_slope(y, x).over(window) * F.regr_sxy(y, x).over(window)
+        return F.greatest(left, F.lit(0.0))
+
+    before, after = in_order.rowsBetween(Window.unboundedPreceding, -1), in_order.rowsBetween(0, Window.unboundedFollowing)
+    steps = series.withColumn("step", F.col("count") - F.lag("count").over(in_order))
+    fitted = steps.select(
+        *SERIES_KEYS, "x", (error(before) + error(after)).alias("two"), error(whole).alias("one"),
+        F.regr_slope(y, x).over(before).alias("slope_before"), F.regr_slope(y, x).over(after).alias("slope_after"),
+        (F.min("step").over(whole) < F.max("step").over(whole)).alias("bent"),
+        F.row_number().over(in_order).alias("place"), F.count(F.lit(1)).over(whole).alias("points"),
+    )
+    fitted = fitted.where(F.col("bent") & (F.col("place") > least) & (F.col("points") - F.col("place") >= least - 1))
+    best = F.min_by(F.struct("x", "slope_before", "slope_after", (1 - F.col("two") / F.col("one")).alias("error_reduction")), F.struct(F.round("two", 6), "x"))
+    return fitted.groupBy(*SERIES_KEYS).agg(best.alias("best")).select(*SERIES_KEYS, "best.*")
+
+
 def trend_curve(trends: DataFrame, points: int = 100, last_x: float | None = None, keys: list[str] | None = None) -> DataFrame:
     """The fitted line sampled at ``points`` even steps from x = 0 to ``last_x``.
 

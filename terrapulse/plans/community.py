@@ -58,6 +58,25 @@ JOIN ({MEMBER_COUNTRIES_SQL}) q ON q.id = question.owner_user_id
 JOIN ({MEMBER_COUNTRIES_SQL}) a ON a.id = answer.owner_user_id GROUP BY ALL)
 """
 
+GROWTH_DRIVERS_SQL = f"""
+WITH yearly AS (
+  SELECT m.id, country, year(creation_date) AS y, COUNT(*) AS n
+  FROM (SELECT DISTINCT * FROM ({ACTIVITY_SQL})) JOIN ({MEMBER_COUNTRIES_SQL}) m ON m.id = author
+  WHERE creation_date >= TIMESTAMP '2008-07-01' AND creation_date < TIMESTAMP '2022-01-01' GROUP BY ALL
+), began AS (SELECT id, min(y) AS first FROM yearly GROUP BY id),
+pairs AS (
+  SELECT country, id, y, SUM(now) AS now, SUM(last) AS last
+  FROM (SELECT country, id, y, n AS now, 0 AS last FROM yearly UNION ALL SELECT country, id, y + 1, 0, n FROM yearly)
+  WHERE y BETWEEN 2010 AND 2021 GROUP BY ALL
+)
+SELECT country, CAST(y AS INTEGER) AS year, CAST(SUM(now) AS BIGINT) AS activity, CAST(SUM(now - last) AS BIGINT) AS change,
+       CAST(SUM(CASE WHEN first = y THEN now ELSE 0 END) AS BIGINT) AS newcomers,
+       CAST(SUM(CASE WHEN first < y AND last = 0 THEN now ELSE 0 END) AS BIGINT) AS returned,
+       CAST(SUM(CASE WHEN now = 0 THEN -last ELSE 0 END) AS BIGINT) AS lost,
+       CAST(SUM(CASE WHEN now > 0 AND last > 0 THEN now - last ELSE 0 END) AS BIGINT) AS lasting
+FROM pairs JOIN began USING (id) GROUP BY ALL
+"""
+
 
 def _members(t: SiteTables) -> DataFrame:
     return act.map_users(t.users(), t.mappings())
@@ -89,3 +108,9 @@ def answer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which countries answer whose questions."""
     t = SiteTables(spark, data_dir)
     return community.answer_flows(_posts(t, "parent_id"), _members(t))
+
+
+def growth_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether newcomers, returning, leaving or lasting members change a country's activity from year to year."""
+    t = SiteTables(spark, data_dir)
+    return community.growth_drivers(act.union_activity(t.posts(), t.comments()), _members(t))

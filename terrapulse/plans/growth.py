@@ -190,6 +190,14 @@ def trend_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return tr.rank_trends(fits).select("kind", "country", "rank", "slope", "r_squared")
 
 
+def growth_turning_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each country's growth changed course, with its slope before and after."""
+    found = tr.turning_points(tr.calendar_position(_dense(spark, data_dir)))
+    quarter = F.col("x") + quarter_number(*CALENDAR_START)
+    rounded = [F.round(c, 9).alias(c) for c in ("slope_before", "slope_after", "error_reduction")]
+    return found.select("kind", "country", F.floor(quarter / 4).cast("int").alias("year"), (quarter % 4 + 1).cast("int").alias("quarter"), *rounded)
+
+
 def quarterly_shares(dense: DataFrame) -> DataFrame:
     """Adds ``total`` (all countries of the kind in the quarter) and ``share`` = count / total.
 

@@ -39,6 +39,7 @@ PAIRS = [
     (community.tag_growth_by_country, community.TAG_GROWTH_SQL),
     (community.contributor_retention, community.CONTRIBUTOR_RETENTION_SQL),
     (community.answer_flows, community.ANSWER_FLOWS_SQL),
+    (community.growth_drivers, community.GROWTH_DRIVERS_SQL),
     (growth.country_share_by_quarter, growth.COUNTRY_SHARE_SQL),
     (audits.join_retention, audits.JOIN_RETENTION_SQL),
     (audits.duplicate_mapping_keys, audits.DUPLICATE_MAPPING_KEYS_SQL),

@@ -56,3 +56,22 @@ def test_curve_spans_the_calendar(spark):
 def test_keep_last(spark):
     df = spark.createDataFrame([("A", 1, 5), ("A", 2, 7), ("B", 1, 3)], "country string, line long, count long")
     assert sorted(map(tuple, tr.keep_last(df, ["country"], "line").collect())) == [("A", 7), ("B", 3)]
+
+
+def test_turning_points_equal_a_search_of_all_splits(spark):
+    def error(y: np.ndarray) -> tuple[float, float]:
+        line = np.polyfit(range(len(y)), y, 1)
+        return ((np.polyval(line, range(len(y))) - y) ** 2).sum(), line[0]
+
+    r = np.random.default_rng(5)
+    series = {f"C{i}": r.poisson(5 + np.maximum(0, np.arange(54) - r.integers(0, 54)) * r.uniform(0, 4)) for i in range(12)}
+    series |= {"bent": np.maximum(0, np.arange(54) - 20), "line": np.arange(54) * 3, "flat": np.zeros(54, int), "late": np.append(np.zeros(53, int), 9)}
+    table = spark.createDataFrame([("question", c, x, int(n)) for c, counts in series.items() for x, n in enumerate(counts)], "kind string, country string, x int, count long")
+    got = {r.country: r for r in tr.turning_points(table).collect()}
+    assert set(got) == set(series) - {"line", "flat"}
+    for country, found in got.items():
+        y = series[country]
+        splits = [(round(error(y[:s])[0] + error(y[s:])[0], 6), s) for s in range(8, 47)]
+        left, at = min(splits)
+        assert found.x == at and abs(found.error_reduction - (1 - left / error(y)[0])) < 1e-6
+        assert abs(found.slope_before - error(y[:at])[1]) < 1e-9 and abs(found.slope_after - error(y[at:])[1]) < 1e-9
