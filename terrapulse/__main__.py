@@ -15,10 +15,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from terrapulse.plans import audits, exports, growth, mapping, raw, reports
+from terrapulse.plans import audits, community, exports, growth, mapping, published, raw, reports
 from terrapulse.settings import scale_builder
 
-MODULES = (reports, growth, mapping, audits, exports, raw)
+MODULES = (reports, growth, community, mapping, audits, exports, published, raw)
 
 
 def jobs() -> dict:
