@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrapulse.functions import ship_with_tasks
-from terrapulse.llm.texts import map_texts, store, window_hashes, word_hashes
+from terrapulse.llm.texts import free_name, map_texts, store, window_hashes, word_hashes
 
 KINDS = ("email", "ip", "card", "phone", "other")
 # An e-mail address is such a domain and the run of these characters before it.
@@ -192,8 +192,8 @@ def learn_patterns(docs: DataFrame) -> DataFrame:
     return patterns.where(F.col("trust") >= LEAST_TRUST).select(*pattern)
 
 
-def with_introduced(docs: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Adds ``introduced_places``: start and end of each identifier right after a pattern; NULL without any."""
+def with_introduced(docs: DataFrame, patterns: DataFrame, column: str = "introduced_places") -> DataFrame:
+    """Adds ``column``: start and end of each identifier right after a pattern; NULL without any."""
     def places(batch: pa.RecordBatch) -> dict:
         rows, pairs = [], []
         for key, text in zip(batch["text_key"].to_pylist(), _texts(batch)):
@@ -207,8 +207,9 @@ def with_introduced(docs: DataFrame, patterns: DataFrame) -> DataFrame:
     found = map_texts(docs.select("text", key.alias("text_key")), places, "text_key string, start int, end int, pattern long")
     found = found.join(patterns.select("pattern"), "pattern", "left_semi").groupBy("text_key")
     # Equal texts have the same places.
-    found = store(found.agg(F.collect_set(F.array("start", "end")).alias("introduced_places")), "introduced-places")
-    return docs.join(found.withColumnRenamed("text_key", "introduced_key"), key == F.col("introduced_key"), "left").drop("introduced_key")
+    found = store(found.agg(F.collect_set(F.array("start", "end")).alias(column)), "introduced-places")
+    found_key = free_name(docs, "introduced_key")
+    return docs.join(found.withColumnRenamed("text_key", found_key), key == F.col(found_key), "left").drop(found_key)
 
 
 def all_spans(text: str, introduced: Iterable | None) -> tuple[list[Span], list[Span]]:
@@ -255,7 +256,8 @@ def redact(docs: DataFrame, patterns: DataFrame) -> DataFrame:
     def masked(texts: pd.Series, introduced: pd.Series) -> pd.Series:
         return pd.Series([t and mask(t, all_spans(t, places)[1]) for t, places in zip(texts, introduced)], dtype="object")
 
-    return with_introduced(docs, patterns).withColumn("text", masked("text", "introduced_places")).select(*docs.columns)
+    places = free_name(docs, "introduced_places")
+    return with_introduced(docs, patterns, places).withColumn("text", masked("text", places)).select(*docs.columns)
 
 
 ship_with_tasks(__name__)

@@ -89,6 +89,14 @@ def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(out)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added as long as ``df`` has such a column, in any letter case."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def store(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` to the shared folder and returns the written table.
 

@@ -123,15 +123,15 @@ def train(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     return fit(toxic, _features(_chosen(docs, MOST_UNLABELLED), MOST_UNLABELLED), min(max(prior or 0.0, 1e-3), 0.5))
 
 
-def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """All columns of ``docs`` and ``toxicity``, from 0 to 1. NULL and empty texts get the score of a text without words."""
+def score(docs: DataFrame, model: ToxicityModel, column: str = "toxicity") -> DataFrame:
+    """All columns of ``docs`` and ``column``, from 0 to 1, which replaces one of that name. NULL and empty texts get the score of a text without words."""
     shared = docs.sparkSession.sparkContext.broadcast((model.weights, model.bias))
 
     @F.pandas_udf("double")
     def toxicity(texts: pd.Series) -> pd.Series:
         return pd.Series(ToxicityModel(*shared.value).scores([(t or "").encode() for t in texts]), dtype="float64")
 
-    return docs.withColumn("toxicity", toxicity("text"))
+    return docs.withColumn(column, toxicity("text"))
 
 
 ship_with_tasks(__name__)
