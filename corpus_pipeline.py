@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrapulse.llm import jaccard_join, jobs, personal_data, source_mix, toxicity, trie_bpe
-from terrapulse.llm.texts import store
+from terrapulse.llm.texts import free_name, store
 from terrapulse.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Removes documents scored as toxic. Those without text stay."""
-    scored = toxicity.score(docs, jobs.toxicity_model(docs, read_table(spark, sf_dir, "labels")))
-    return scored.where((F.col("toxicity") < 0.5) | F.col("text").isNull()).select(*docs.columns)
+    score = free_name(docs, "toxicity")
+    scored = toxicity.score(docs, jobs.toxicity_model(docs, read_table(spark, sf_dir, "labels")), score)
+    return scored.where((F.col(score) < 0.5) | F.col("text").isNull()).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
