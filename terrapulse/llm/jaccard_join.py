@@ -46,8 +46,8 @@ PREFIX = 0.25
 SAMPLE = 10_000
 # Shingles in over one in so many documents are dealt to several tasks.
 FREQUENT = 100
-# New pivots that a region gets in the first turn; each further turn takes four times as many, as groups have grown together.
-PIVOTS = 8
+# New pivots that a region gets in the first turn; each further turn takes 16 times as many, as groups have grown together.
+PIVOTS = 32
 # 64-bit numbers with parities that documents carry into a region, so that most pairs too far apart are never made.
 CARRIED = 8
 
@@ -68,7 +68,7 @@ def _common(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     There are at most a third as many as the sample has shingles.
     """
     rows = docs.count()
-    some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < (1 << 30) * min(1.0, SAMPLE / max(rows, 1))).limit(2 * SAMPLE)
+    some = docs.sample(min(1.0, SAMPLE / max(rows, 1)), seed=1)
     found = map_texts(some, lambda b: {"shingle": np.concatenate([np.zeros(0, np.uint64), *map(shingles, raw(b["text"]))]).view(np.int64)}, "shingle long")
     often = found.groupBy("shingle").agg(F.count("*").cast("int").alias("n")).where("n > 2").toArrow()
     shingle, n = often["shingle"].to_numpy().view(np.uint64), often["n"].to_numpy()
@@ -175,7 +175,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     first = _prefixes(docs).withColumns({"low": F.min("set").over(block), "high": F.max("set").over(block)})
     shared = store(first.where("low <> high or salt > 0").select("shingle", "set", "place").distinct(), "shared-shingles")
     enough = shared.groupBy("set").agg(F.count("*").alias("n")).join(sets, "set").where(F.col("n") >= (PREFIX - 1 + SIMILARITY / 100) * F.col("size") - 1e-9)
-    near = store(enough.select("set", "size", "doc_id"), "near-sets")
+    # Documents with the largest shared part are nearest to the others and make the best pivots.
+    near = store(enough.select("set", "size", "doc_id", (-F.col("n") / (PREFIX * F.col("size") + 1)).alias("rim")), "near-sets")
     parts = shared.join(near.drop("doc_id"), "set")
     parts = store(parts.where(_may_start(F.col("size"), F.col("place"), SIMILARITY / 100 * F.col("size"), F.lit(0))), "regions")
 
@@ -196,7 +197,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     carried, sketches = sketches.select("set", "carried"), sketches.drop("carried")
 
     # 2. Each shared shingle's first set is its pivot.
-    pivots = store(parts.groupBy("shingle").agg(F.min(F.struct("set", "place", "size")).alias("first")), "pivots")
+    pivots = store(parts.groupBy("shingle").agg(F.min(F.struct("rim", "set", "place", "size")).alias("first")), "pivots")
     region = parts.join(pivots, "shingle").withColumn("pivot", F.col("first.set")).where("set <> pivot")
     pairs = region.where(_may_start(F.col("size"), F.col("place"), F.col("first.size"), F.col("first.place"))).select(F.col("set").alias("a"), F.col("pivot").alias("b")).distinct()
     to_pivot = _distances(pairs, sketches, texts)
@@ -204,25 +205,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     links = to_pivot.where(linked).select("a", "b")
     distance = (1 - F.col("common") / F.col("united")).alias("distance")
     region = region.join(to_pivot.select(F.col("a").alias("set"), F.col("b").alias("pivot"), distance), ["set", "pivot"], "left")
-    region = store(region.select("shingle", "set", "place", "size", "distance"), "regions")
+    region = store(region.select("shingle", "set", "place", "size", "rim", "distance"), "regions")
 
     # 3. Regions whose sets aren't all in one group yet.
     for turns in count():
         groups = components(links)
         labelled = region.join(groups.toDF("set", "root"), "set", "left").withColumn("group", F.coalesce("root", "set")).drop("root")
-        mixed = labelled.groupBy("shingle").agg(F.min("group").alias("main"), F.max("group").alias("other")).where("main <> other")
-        labelled = store(labelled.join(store(mixed.drop("other"), "mixed-regions"), "shingle").join(carried, "set"), "mixed-regions")
+        sizes = labelled.groupBy("shingle", "group").agg(F.count("*").alias("n"))
+        mixed = sizes.groupBy("shingle").agg(F.max(F.struct("n", "group")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+        mixed = store(mixed.select("shingle", F.col("largest.group").alias("main")), "mixed-regions")
+        labelled = store(labelled.join(mixed, "shingle").join(carried, "set"), "mixed-regions")
         if labelled.isEmpty():
             break
-        turn = Window.partitionBy("shingle").orderBy(F.xxhash64("set"), "set")
-        chosen = store(labelled.where("group <> main").withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= PIVOTS * 4**turns), "pivots")
+        turn = Window.partitionBy("shingle").orderBy("rim", "set")
+        chosen = store(labelled.where("group <> main").withColumn("turn", F.row_number().over(turn)).where(F.col("turn") <= PIVOTS * 16**turns), "pivots")
         other = chosen.select("shingle", F.col("set").alias("pivot"), F.col("group").alias("its_group"), F.col("distance").alias("its_distance"), F.col("place").alias("its_place"), F.col("size").alias("its_size"), F.col("carried").alias("its_carried"))
         window = F.coalesce(F.abs(F.col("distance") - F.col("its_distance")) <= 1 - SIMILARITY / 100 + 1e-9, F.lit(True))
         window &= _may_start(F.col("size"), F.col("place"), F.col("its_size"), F.col("its_place")) & _may_link(F.col("size"), F.col("carried"), F.col("its_size"), F.col("its_carried"))
         pairs = labelled.join(other, "shingle").where((F.col("group") != F.col("its_group")) & window)
         pairs = pairs.select(F.greatest("set", "pivot").alias("a"), F.least("set", "pivot").alias("b")).distinct()
         links = groups.toDF("a", "b").union(_distances(pairs, sketches, texts).where(linked).select("a", "b"))
-        region = store(labelled.join(chosen.select("shingle", "set"), ["shingle", "set"], "left_anti").select("shingle", "set", "place", "size", "distance"), "regions")
+        region = store(labelled.join(chosen.select("shingle", "set"), ["shingle", "set"], "left_anti").select("shingle", "set", "place", "size", "rim", "distance"), "regions")
 
     grouped = members.join(groups.toDF("set", "root"), "set", "left").withColumn("group", F.coalesce("root", "set"))
     grouped = store(grouped, "grouped-sets")
