@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from terrapulse.functions import ship_with_tasks
 from terrapulse.llm.components import components
-from terrapulse.llm.texts import map_texts, raw, store, window_hashes, word_hashes
+from terrapulse.llm.texts import likely_in, map_texts, raw, store, window_hashes, word_hashes
 
 WORDS = 5
 # Shared part of the joined sets, in hundredths.
@@ -176,7 +176,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     shared = store(first.where("low <> high or salt > 0").select("shingle", "set", "place").distinct(), "shared-shingles")
     enough = shared.groupBy("set").agg(F.count("*").alias("n")).join(sets, "set").where(F.col("n") >= (PREFIX - 1 + SIMILARITY / 100) * F.col("size") - 1e-9)
     # Documents with the largest shared part are nearest to the others and make the best pivots.
-    near = store(enough.select("set", "size", "doc_id", (-F.col("n") / (PREFIX * F.col("size") + 1)).alias("rim")), "near-sets")
+    near = store(enough.select("set", "size", "doc_id", F.round(-100 * F.col("n") / (PREFIX * F.col("size") + 1)).cast("int").alias("rim")), "near-sets")
     parts = shared.join(near.drop("doc_id"), "set")
     parts = store(parts.where(_may_start(F.col("size"), F.col("place"), SIMILARITY / 100 * F.col("size"), F.lit(0))), "regions")
 
@@ -185,7 +185,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         keep = pa.array([set_key(shingles(t)) == k for t, k in zip(raw(batch["text"]), batch["set"].to_pylist())], pa.bool_())
         return {n: batch[n].filter(keep) for n in ("set", "text")}
 
-    texts = map_texts(docs.join(near.select("set", "doc_id"), "doc_id"), own, "set long, text string")
+    texts = map_texts(likely_in(docs, near, "doc_id").join(near.select("set", "doc_id"), "doc_id"), own, "set long, text string")
     texts = store(texts.dropDuplicates(["set"]), "near-texts")
 
     def sketch(batch: pa.RecordBatch) -> dict:

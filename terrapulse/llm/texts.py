@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from terrapulse.functions import ship_with_tasks
 from terrapulse.sources.tables import run_dir
@@ -17,6 +18,8 @@ from terrapulse.sources.tables import run_dir
 # Rows that one step of a task handles together; long texts make a step smaller.
 STEP_ROWS = 1000
 STEP_BYTES = 4 << 20
+# Largest bitmap that `likely_in` broadcasts, as a power of two: 32 MB.
+MOST_BITS = 28
 
 
 def map_texts(df: DataFrame, fn: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
@@ -97,6 +100,21 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def likely_in(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """Rows of ``df`` whose ``column`` may stand in the stored table ``keys``: all that do, and some others.
+
+    Put before a join on few keys, it keeps most other rows out of the shuffle. Each key sets
+    a bit of a bitmap that is broadcast; with very many keys more rows pass. NULL never does.
+    """
+    bits = 1 << min(MOST_BITS, max(15, (16 * keys.count()).bit_length()))
+    place = F.pmod(F.xxhash64(column), F.lit(bits))
+    bitmaps = keys.where(F.col(column).isNotNull()).groupBy(F.bitmap_bucket_number(place).alias("its_bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("its_bits"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("its_bits", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = df.where(F.col(column).isNotNull()).join(F.broadcast(bitmaps), F.bitmap_bucket_number(place) == F.col("its_bucket"))
+    return found.where(F.getbit(byte, (at % 8).cast("int")) == 1).select(*df.columns)
+
+
 def store(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` to the shared folder and returns the written table.
 
