@@ -12,12 +12,13 @@ linked documents must have in common:
 1. All shingles stand in one order, from rare to common. Linked documents share some
    of the first quarter of theirs; documents that share too few of it with any other can't
    link and drop out.
-2. For each shared shingle one of its documents is the pivot, and its region are the others.
+2. For each shared shingle the document that shares most of its first part is the pivot, and
+   its region are the others.
    Most near-duplicates are linked to a pivot. Two documents meet only at shingles early enough
    in both to be the first that they share. Parities of shingle counts bound a distance from
    below, so only pairs that may link are compared in full.
 3. Regions that still hold documents of different groups are joined recursively: documents
-   outside the pivot's group become new pivots and meet those inside their distance window.
+   outside the region's largest group become new pivots and meet those inside their distance window.
 
 Documents with equal sets count as one throughout. Sets and shingles are told apart by
 64-bit hashes.
@@ -196,7 +197,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sketches = store(map_texts(texts, sketch, "set long, size long, odd binary, carried array<long>"), "parities")
     carried, sketches = sketches.select("set", "carried"), sketches.drop("carried")
 
-    # 2. Each shared shingle's first set is its pivot.
+    # 2. Each shared shingle's most central set is its pivot.
     pivots = store(parts.groupBy("shingle").agg(F.min(F.struct("rim", "set", "place", "size")).alias("first")), "pivots")
     region = parts.join(pivots, "shingle").withColumn("pivot", F.col("first.set")).where("set <> pivot")
     pairs = region.where(_may_start(F.col("size"), F.col("place"), F.col("first.size"), F.col("first.place"))).select(F.col("set").alias("a"), F.col("pivot").alias("b")).distinct()
