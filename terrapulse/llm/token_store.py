@@ -16,7 +16,6 @@ Ids are unsigned little-endian integers, 16 bits wide where the vocabulary fits,
 from __future__ import annotations
 
 import hashlib
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 
 from terrapulse.functions import ship_with_tasks
 from terrapulse.llm.bpe_words import library_encoder
-from terrapulse.llm.texts import kept, map_texts, raw, slices
+from terrapulse.llm.texts import kept, raw, slices
 
 # The dictionary learns from at most so many documents, and so many characters of each.
 SAMPLE_DOCS = 500
@@ -143,10 +142,7 @@ def read_store(spark: SparkSession, path: str, doc_ids: list[int] | None = None)
 
 def checksums(stored: DataFrame) -> DataFrame:
     """``read_store``'s rows with the unsigned CRC-32 of the ids in place of the ids."""
-    return map_texts(
-        stored, lambda b: {"doc_id": b["doc_id"], "start": b["start"], "n_tokens": b["n_tokens"], "ids_crc32": [zlib.crc32(x) for x in b["ids"].to_pylist()]},
-        "doc_id long, start long, n_tokens long, ids_crc32 long",
-    )
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 ship_with_tasks(__name__)
