@@ -32,8 +32,12 @@ def map_texts(df: DataFrame, fn: Callable[[pa.RecordBatch], dict], schema: str)
     names, types = [f.name for f in target], [_arrow(f.dataType) for f in target]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, asked = _process_memory()
+        asked.clear()
         for part in slices(batches):
             out = fn(part)
+            for name in held.keys() - asked:  # left by another operator's task
+                del held[name]
             yield pa.RecordBatch.from_arrays([pa.array(out[n], t) for n, t in zip(names, types)], names)
 
     return df.mapInArrow(run, target)
@@ -53,15 +57,23 @@ def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield batch.slice(at, step)
 
 
+def _process_memory() -> tuple[dict, set]:
+    """What this Python process keeps, by name, and the names that its present task has asked for."""
+    memory = sys.modules.setdefault("terrapulse_process_memory", types.ModuleType("terrapulse_process_memory")).__dict__
+    return memory.setdefault("held", {}), memory.setdefault("asked", set())
+
+
 def kept(name: str, make: Callable):
     """What ``make`` returns, made once in each Python process.
 
     Spark's Python workers outlive their tasks, so a later task finds what an earlier one prepared.
+    A task of ``map_texts`` that doesn't ask for it frees it.
     """
-    memory = sys.modules.setdefault("terrapulse_process_memory", types.ModuleType("terrapulse_process_memory")).__dict__
-    if name not in memory:
-        memory[name] = make()
-    return memory[name]
+    held, asked = _process_memory()
+    asked.add(name)
+    if name not in held:
+        held[name] = make()
+    return held[name]
 
 
 def raw(column: pa.Array) -> list[bytes]:

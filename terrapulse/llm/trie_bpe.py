@@ -23,6 +23,10 @@ from terrapulse.llm.bpe_words import TextEncoder, WordPieces
 from terrapulse.llm.texts import kept, map_texts, raw
 
 NEVER = 1 << 60
+# After so many pairs of neighbouring tokens, a process forgets which of them fit.
+KNOWN_PAIRS = 100_000
+# Texts that are cut into words at a time.
+CALL_TEXTS = 250
 
 
 class TrieBpe:
@@ -77,6 +81,8 @@ class TrieBpe:
         raise ValueError(f"no token for {word[size - 1]!r}")
 
     def encode(self, words: set[str]) -> dict[str, bytes]:
+        if len(self.beside) > KNOWN_PAIRS:
+            self.beside.clear()
         out, states, before, ids_of, last = {}, [("", 0)], "", self.ids, self._last
         for word in sorted(words):
             shared = len(commonprefix((before, word)))
@@ -126,7 +132,8 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, keep: tuple[str, ...
     def run(batch) -> dict:
         coder = kept(f"trie {name}", lambda: trie_encoder(spec))
         decoder = kept(f"decoder {name}", lambda: Decoder(coder.words))
-        ids = coder.encode(raw(batch["text"]))
+        texts = raw(batch["text"])
+        ids = [x for at in range(0, len(texts), CALL_TEXTS) for x in coder.encode(texts[at : at + CALL_TEXTS])]
         out = [decoder.decode(x) for x in ids]
         return {
             "doc_id": batch["doc_id"], "n_tokens": [len(x) // 4 for x in ids],

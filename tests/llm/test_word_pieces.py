@@ -8,7 +8,7 @@ import random
 import numpy as np
 import pytest
 
-from terrapulse.llm import bpe_words, token_store, trie_bpe
+from terrapulse.llm import bpe_words, texts, token_store, trie_bpe
 
 # Made up for the test: letters, marks, spaces and tokens that tokenizers treat in different ways.
 PLAIN = [*"abcdestABÉéßÿ''' \n-.,!0129<|/w>×÷©", "'ll", "'RE", "the ", "</w>"]
@@ -42,6 +42,27 @@ def test_memory_of_pieces_stays_bounded(spec, monkeypatch):
     assert len(coder.known) + len(coder.earlier) <= 2 * (100 + 50)
 
 
+def test_memory_of_token_pairs_stays_bounded(spec, monkeypatch):
+    monkeypatch.setattr(trie_bpe, "KNOWN_PAIRS", 50)
+    coder, random_ = trie_bpe.trie_encoder(spec), random.Random(5)
+    pairs = coder.encode_pieces.__self__.beside
+    for _ in range(200):
+        coder.encode(["".join(random_.choices("abcdefghij", k=8)).encode()])
+    assert len(pairs) < 150
+
+
+def test_a_task_frees_what_another_operator_kept(spark):
+    def held(batch) -> dict:
+        memory = texts._process_memory()[0]
+        found = "left over" in memory
+        memory["left over"] = "made up for the test, as if an earlier task had kept it"
+        texts.kept("own", list)
+        return {"left": [found], "own": ["own" in memory]}
+
+    rows = texts.map_texts(spark.range(0, 3 * texts.STEP_ROWS, 1, 1), held, "left boolean, own boolean").collect()
+    assert len(rows) >= 3 and all(r.own for r in rows) and not any(r.left for r in rows[1:])
+
+
 def test_checksums_need_no_python_step(spark):
     stored = spark.createDataFrame([(1, 0, 1, bytearray(b"\x02\0\0\0"))], "doc_id long, start long, n_tokens long, ids binary")
     assert "Python" not in (plan := token_store.checksums(stored)._jdf.queryExecution().toString()) and "MapInArrow" not in plan
