Nearest vectors (op8_vector_tree): rule out most rows before scoring them

Symptom: comparing queries with the rows of their leaves took 71 of the job's task seconds on 51,282 vectors, mostly in Python.
Evidence: every query was multiplied with each visited leaf on its own, through lists of Python floats, and every leaf sent back its k best rows although only k of all are kept.
Fix: some placed rows give a score that a query's k-th neighbour reaches at least; one matrix product per step drops rows below it, and only the rest get exact scores. Queries leave Python once, with a list of leaves.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 348 -> 197 s, shuffle 0.30 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.17 GB, longest task 15 -> 4 s, peak JVM execution memory of a task 273 -> 173 MB; at 6 GB of input CPU 3644 -> 963 s, shuffle 3.49 -> 3.34 GB, spill 0.01 -> 0.00 GB, read 1.32 -> 1.66 GB, longest task 93 -> 15 s, peak JVM execution memory of a task 856 -> 353 MB; with hot keys, at 0.6 GB of input CPU 307 -> 213 s, shuffle 0.24 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.15 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 237 -> 137 MB.

@@ -6,6 +6,10 @@ visits leaves best first: a priority queue holds the branches passed by, nearest
 first. How many leaves it visits is calibrated: on the sample, visits widen until
 the wanted share of exact neighbours is found.
 
+Some rows of all leaves tell which score a query's neighbours must reach: ``k`` of those
+that it visits do. One matrix product then rules out almost all rows of a leaf, and only the
+few that may be neighbours are scored exactly and leave the task.
+
 Largest inner product isn't smallest distance. Vectors get one more component that brings
 all to the same length, queries a zero; then both orders agree, whatever the lengths were.
 """
@@ -14,8 +18,6 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
-from functools import reduce
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,8 @@ LEAF = 64
 CALIBRATION_QUERIES = 200
 # Vectors of a leaf that one task compares with its queries; fuller leaves are split into blocks of this size.
 BLOCK = 2_000
+# Queries that one matrix product takes.
+STEP = 100
 
 
 def usable(vectors: DataFrame, id_column: str = "vec_id", column: str = "embedding") -> DataFrame:
@@ -100,6 +104,11 @@ class Tree:
         return found
 
 
+def matrix(vectors: pa.Array) -> np.ndarray:
+    """One row for each vector; raises an error if their lengths differ."""
+    return vectors.cast(pa.list_(pa.float64(), len(vectors[0]))).flatten().to_numpy().reshape(len(vectors), -1)
+
+
 def level(vectors: np.ndarray, longest: float) -> np.ndarray:
     """Adds the component that brings each vector to the length ``longest``."""
     return np.column_stack([vectors, np.sqrt(np.maximum(0, longest**2 - (vectors**2).sum(1)))])
@@ -125,6 +134,32 @@ def calibrate(tree: Tree, sample: np.ndarray, longest: float, k: int, recall: fl
     return int(np.quantile(needed, recall)) + 1 if needed else 1
 
 
+def kth_largest(scores: np.ndarray, k: int) -> float:
+    """Minus infinity if there are fewer."""
+    return np.partition(scores, -k)[-k] if len(scores) >= k else -np.inf
+
+
+def likely_neighbours(queries: pa.Table, rows: pa.Table, k: int) -> pa.Table:
+    """``query_id``, ``vec_id`` and exact ``score`` of rows that reach a query's ``least`` score, at most ``k`` for each of its vectors."""
+    found: list = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+    ids = rows["id"].to_numpy()
+    if queries.num_rows and rows.num_rows:
+        x = matrix(rows["vector"].combine_chunks())
+        for batch in queries.to_batches(STEP):
+            query_ids, asking = batch["id"].to_numpy(), matrix(batch["vector"])
+            near = ~(asking @ x.T < batch["least"].to_numpy()[:, None]) & (ids != query_ids[:, None])
+            for i in np.flatnonzero(near.any(1)):
+                some = np.flatnonzero(near[i])
+                # Row by row, so equal vectors get equal scores.
+                scores = (x[some] * asking[i]).sum(1)
+                best = np.lexsort((ids[some], -scores))[:k]
+                found.append((np.full(len(best), query_ids[i]), some[best], scores[best]))
+    query_id, row, score = map(np.concatenate, zip(*found))
+    # A query with several vectors finds a row once, with its best score.
+    once = pa.table({"query_id": query_id, "row": row, "score": score}).group_by(["query_id", "row"], use_threads=False).aggregate([("score", "max")])
+    return pa.table({"query_id": once["query_id"], "vec_id": rows["id"].take(once["row"]), "score": once["score_max"]})
+
+
 def nearest(vectors: DataFrame, every: int, k: int, recall: float = 0.97) -> DataFrame:
     """The ``k`` nearest rows of each query: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
@@ -141,56 +176,48 @@ def nearest(vectors: DataFrame, every: int, k: int, recall: float = 0.97) -> Dat
     names = "query_id long, rank int, vec_id long, score double"
     if not rows:
         return spark.createDataFrame([], names)
-    chosen = vectors.where(F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < (1 << 30) * min(1.0, SAMPLE / rows)).select("vector").limit(2 * SAMPLE)
+    is_sampled = F.pmod(F.xxhash64("id"), F.lit(1 << 30)) < (1 << 30) * min(1.0, SAMPLE / rows)
+    chosen = vectors.where(is_sampled).select("vector").limit(2 * SAMPLE)
     sample = np.array([r[0] for r in chosen.collect()] or [vectors.first()["vector"]])
     tree = Tree(level(sample, longest))
     # With few rows for each leaf, k neighbours need k rows to look at.
     visits = tree.leaves if rows <= LEAF * k else calibrate(tree, sample, longest, k, recall)
 
-    def matrix(batch: pa.RecordBatch) -> np.ndarray:
-        return np.array(batch["vector"].to_pylist(), np.float64)
-
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                leaf = tree.leaf_of(level(matrix(batch), longest))
+                leaf = tree.leaf_of(level(matrix(batch["vector"]), longest))
                 yield pa.RecordBatch.from_arrays([pa.array(leaf), batch["id"], batch["vector"]], ["leaf", "id", "vector"])
 
+    placed = store(vectors.select("id", "vector").mapInArrow(place, "leaf long, id long, vector array<double>"), "vector-leaves")
+    known = placed.where(is_sampled).limit(2 * SAMPLE).toArrow()
+    known_leaves, known_ids = known["leaf"].to_numpy(), known["id"].to_numpy()
+    known_vectors = matrix(known["vector"].combine_chunks()) if known.num_rows else sample[:0]
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 100):
-                part = batch.slice(at, 100)
-                found = [tree.visits(q, visits) for q in as_queries(matrix(part), longest)]
-                row = np.repeat(np.arange(part.num_rows), [len(f) for f in found])
-                taken = part.take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found)), taken["id"], taken["vector"]], ["leaf", "id", "vector"])
-
-    schema = "leaf long, id long, vector array<double>"
-    placed = store(vectors.select("id", "vector").mapInArrow(place, schema), "vector-leaves")
+            for at in range(0, batch.num_rows, STEP):
+                part = batch.slice(at, STEP)
+                queries = matrix(part["vector"])
+                leaves, least = [tree.visits(q, visits) for q in as_queries(queries, longest)], []
+                for query_id, found, scores in zip(part["id"].to_pylist(), leaves, queries @ known_vectors.T):
+                    visited = np.zeros(tree.leaves, bool)
+                    visited[found] = True
+                    least.append(kth_largest(scores[visited[known_leaves] & (known_ids != query_id)], k))
+                # Matrix products round differently from exact scores.
+                least = np.array(least) - 1e-9 * longest * np.sqrt((queries**2).sum(1))
+                yield pa.RecordBatch.from_arrays([part["id"], part["vector"], pa.array(least), pa.array(leaves, pa.list_(pa.int64()))], ["id", "vector", "least", "leaves"])
+
     # Full leaves are cut into blocks by a hash, and their queries go to every block.
     blocks = placed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     blocks = F.broadcast(blocks)  # one row for each leaf of the tree
     held = placed.join(blocks, "leaf").withColumn("block", F.pmod(F.xxhash64("id", "vector"), "blocks").cast("int")).drop("blocks")
-    asked = vectors.where(F.col("id") % every == 0).select("id", "vector").distinct().repartition(spark.sparkContext.defaultParallelism * 4, "id")
-    asked = asked.mapInArrow(route, schema).join(blocks, "leaf").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+    asked = placed.where(F.col("id") % every == 0).select("id", "vector").distinct().repartition(spark.sparkContext.defaultParallelism * 4, "id")
+    asked = asked.mapInArrow(route, "id long, vector array<double>, least double, leaves array<long>")
+    asked = asked.select(F.explode("leaves").alias("leaf"), "id", "vector", "least").join(blocks, "leaf").withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
 
     def compare(key: tuple, queries: pa.Table, rows: pa.Table) -> pa.Table:
-        out: list = [[], [], []]
-        if queries.num_rows and rows.num_rows:
-            ids, x = rows["id"].to_numpy(), np.array(rows["vector"].to_pylist(), np.float64)
-            queries = queries.sort_by("id")
-            for query_id, same in groupby(zip(queries["id"].to_pylist(), queries["vector"].to_pylist()), lambda q: q[0]):
-                # Row by row, so equal vectors get equal scores.
-                scores = reduce(np.maximum, ((x * np.array(q)).sum(1) for _, q in same))
-                others = np.flatnonzero(ids != query_id)
-                if len(others) > k:
-                    least = np.partition(scores[others], -k)[-k]
-                    others = others[scores[others] >= least]
-                best = others[np.lexsort((ids[others], -scores[others]))[:k]]
-                out[0] += [query_id] * len(best)
-                out[1] += ids[best].tolist()
-                out[2] += scores[best].tolist()
-        return pa.table([pa.array(c, t) for c, t in zip(out, (pa.int64(), pa.int64(), pa.float64()))], ["query_id", "vec_id", "score"])
+        return likely_neighbours(queries, rows, k)
 
     found = asked.groupBy("leaf", "block").cogroup(held.groupBy("leaf", "block")).applyInArrow(compare, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

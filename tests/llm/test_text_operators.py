@@ -9,6 +9,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -251,6 +252,38 @@ def test_repeated_queries_find_each_neighbour_once(spark):
         assert mine.vec_id.tolist() == sorted(best, key=lambda i: -best[i])[: len(mine)] and mine.vec_id.is_unique
 
 
+def test_only_rows_that_may_be_neighbours_leave_a_block():
+    r = np.random.default_rng(9)
+    x, ids = r.normal(size=(500, 8)), np.arange(500) // 2  # each id twice
+    x[40:80] = x[40]
+    asked, least = [0, 20, 20], [1.5, 2.0, -np.inf]  # the second query has two vectors
+    rows = pa.table({"id": ids, "vector": x.tolist()})
+    queries = pa.table({"id": asked, "vector": x[[0, 40, 90]].tolist(), "least": least})
+    got = vector_tree.likely_neighbours(queries, rows, 10).to_pylist()
+    first = (x * x[0]).sum(1)
+    want = [(first[i], ids[i]) for i in range(500) if ids[i] != 0 and first[i] >= 1.5]
+    assert sorted((g["score"], g["vec_id"]) for g in got if g["query_id"] == 0) == sorted(want, key=lambda w: (w[0], -w[1]))[-10:]
+    both = np.maximum((x * x[40]).sum(1), (x * x[90]).sum(1))
+    want = sorted((-both[i], ids[i]) for i in range(500) if ids[i] != 20)[:10]
+    mine = sorted((-g["score"], g["vec_id"]) for g in got if g["query_id"] == 20)
+    assert mine[:10] == want and len(mine) <= 20
+    assert vector_tree.likely_neighbours(queries.slice(0, 0), rows, 10).num_rows == vector_tree.likely_neighbours(queries, rows.slice(0, 0), 10).num_rows == 0
+
+
+def test_small_tables_give_exact_neighbours(spark):
+    r = np.random.default_rng(10)
+    x = r.integers(-2, 3, size=(300, 6)).astype(float)  # many equal scores
+    data = [(i % 280, v.tolist()) for i, v in enumerate(x)] + [(None, [0.01] * 6), (400, None), (420, [0.0] * 6), (440, [1.0, None] * 3)]
+    got = vector_tree.nearest(spark.createDataFrame(data, "vec_id long, embedding array<double>"), 20, 15).collect()
+    usable = [(i, np.array(v)) for i, v in data[:300] if any(v)]
+    want = []
+    for query in {i for i, _ in usable if i % 20 == 0}:
+        asked = [v for i, v in usable if i == query]
+        best = sorted((-max((v * q).sum() for q in asked), i) for i, v in usable if i != query)[:15]
+        want += [(query, rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
+    assert sorted(map(tuple, got)) == sorted(want)
+
+
 def test_groups_of_texts_that_share_an_id(spark):
     r, data = random.Random(6), []
     for i in range(0, 60, 3):
