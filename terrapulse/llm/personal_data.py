Personal data (op9_personal_data): look up known word pairs, skip texts that can't match

Symptom: learning contexts and finding spans took 210 CPU s per GB of text, 174 of them in Python.
Evidence: counting how often the words of a context stand together hashed every word of every text (50 task seconds on 0.51 GB); the search for words that may hold personal data read texts without any digit or @ (35).
Fix: up to 10,000 contexts are looked up by their words, more still take the sieve of hashes; Arrow marks texts with a digit or @, and only those are searched.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 428 -> 307 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.42 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 73 -> 73 MB; at 6 GB of input CPU 2399 -> 1557 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 24.16 -> 24.16 GB, longest task 19 -> 18 s, peak JVM execution memory of a task 42 -> 42 MB; with hot keys, at 0.6 GB of input CPU 258 -> 171 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -18,11 +18,13 @@ import hashlib
 import re
 import string
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -50,6 +52,8 @@ LEAST_TRUST = 0.6
 TURNS = 3
 # The sieve for word pairs has at most 2 to this power slots (8 MB). More patterns let more pairs through to the join.
 SIEVE_BITS = 26
+# So many patterns are looked up by their words; more take the sieve.
+LOOKED_UP = 10_000
 
 Span = tuple[int, int, str]
 
@@ -127,10 +131,16 @@ def _texts(batch: pa.RecordBatch) -> list[str]:
     return [t or "" for t in batch["text"].to_pylist()]
 
 
+def telling_texts(batch: pa.RecordBatch) -> list[str]:
+    """Texts with a digit or @; the others, which can't have personal data, are left empty."""
+    telling = pc.match_substring_regex(batch["text"], "[0-9@]").to_pylist()
+    return [text if tells else "" for text, tells in zip(batch["text"].to_pylist(), telling)]
+
+
 def _instances(batch: pa.RecordBatch) -> dict:
     """What follows word pairs: a whole formatted span, else an identifier."""
     seen: Counter = Counter()
-    for text in _texts(batch):
+    for text in telling_texts(batch):
         for at, span, identifier in marked(text, formatted(text)):
             found = span or identifier
             if found and (before := words_before(text, at)):
@@ -152,8 +162,28 @@ def _sieve(patterns: DataFrame) -> np.ndarray:
 
 def _occurrences(docs: DataFrame, patterns: DataFrame) -> DataFrame:
     """``pattern`` and ``total``, how often its two words stand together."""
-    sieve = _sieve(patterns)
+    some = patterns.select("first", "second").limit(LOOKED_UP + 1).collect()
+    count = _known_pairs({(r["first"], r["second"]) for r in some}) if len(some) <= LOOKED_UP else _sieved_pairs(_sieve(patterns))
+    counted = map_texts(docs.select("text"), count, "pattern long, n long").groupBy("pattern").agg(F.sum("n").alias("total"))
+    return counted.join(patterns, "pattern", "left_semi")
+
+
+def _known_pairs(known: set[tuple[str, str]]) -> Callable[[pa.RecordBatch], dict]:
+    seconds = {second for _, second in known}
 
+    def run(batch: pa.RecordBatch) -> dict:
+        """Counts of the known pairs."""
+        seen: Counter = Counter()
+        for text in _texts(batch):
+            words = text.lower().split()
+            if not seconds.isdisjoint(words):
+                seen.update(filter(known.__contains__, pairwise(words)))
+        return {"pattern": pair_hashes(list(seen)), "n": list(seen.values())}
+
+    return run
+
+
+def _sieved_pairs(sieve: np.ndarray) -> Callable[[pa.RecordBatch], dict]:
     def run(batch: pa.RecordBatch) -> dict:
         """Counts of all pairs that fall into a pattern's slot."""
         passed = [np.zeros(0, np.uint64)]
@@ -164,8 +194,7 @@ def _occurrences(docs: DataFrame, patterns: DataFrame) -> DataFrame:
         found, n = np.unique(np.concatenate(passed), return_counts=True)
         return {"pattern": found.view(np.int64), "n": n}
 
-    counted = map_texts(docs.select("text"), run, "pattern long, n long").groupBy("pattern").agg(F.sum("n").alias("total"))
-    return counted.join(patterns, "pattern", "left_semi")
+    return run
 
 
 def learn_patterns(docs: DataFrame) -> DataFrame:
@@ -196,7 +225,7 @@ def with_introduced(docs: DataFrame, patterns: DataFrame, column: str = "introdu
     """Adds ``column``: start and end of each identifier right after a pattern; NULL without any."""
     def places(batch: pa.RecordBatch) -> dict:
         rows, pairs = [], []
-        for key, text in zip(batch["text_key"].to_pylist(), _texts(batch)):
+        for key, text in zip(batch["text_key"].to_pylist(), telling_texts(batch)):
             for at, _, identifier in marked(text, formatted(text)):
                 if identifier and (before := words_before(text, at)):
                     rows.append((key, *identifier[:2]))
@@ -229,7 +258,7 @@ def find(docs: DataFrame, patterns: DataFrame) -> DataFrame:
         return ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
 
     def run(batch: pa.RecordBatch) -> dict:
-        found = [all_spans(t, places) for t, places in zip(_texts(batch), batch["introduced_places"].to_pylist())]
+        found = [all_spans(t, places) for t, places in zip(telling_texts(batch), batch["introduced_places"].to_pylist())]
         counts = [Counter(s[2] for s in base) for base, _ in found]
         return {"doc_id": batch["doc_id"]} | {f"n_{k}": [c[k] for c in counts] for k in KINDS[:4]} | {
             "base_sha256": [hashlib.sha256(written(base).encode()).hexdigest() for base, _ in found],

@@ -240,6 +240,33 @@ def test_contexts_stay_learnt_in_large_tables(spark, monkeypatch):
     assert {r.doc_id: r.spans for r in personal_data.find(docs, patterns).where("doc_id >= 5000").collect()} == {5000: "other:13:23", 5001: ""}
 
 
+def test_pattern_words_are_counted_alike_in_both_ways(spark, monkeypatch):
+    # Made-up texts with odd spaces and letters whose lower case depends on what follows.
+    texts = ["Call ME\u2003at call me AT me", "me\x1cat\nme\tat", "\u039f\u03a3 \u0130x \u039f\u03a3 me", "me me me", "at", "", None, None]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    asked = [("me", "at"), ("me", "me"), ("\u039f\u03a3".lower(), "\u0130x".lower()), ("never", "there")]
+    words = [(t or "").lower().split() for t in texts]
+    count = {p: sum(q == p for w in words for q in zip(w, w[1:])) for p in asked}
+    hashes = personal_data.pair_hashes(asked).tolist()
+    patterns = spark.createDataFrame([(h, *p) for h, p in zip(hashes, asked)], "pattern long, first string, second string")
+    for most in (len(asked), len(asked) - 1):
+        monkeypatch.setattr(personal_data, "LOOKED_UP", most)
+        got = {r.pattern: r.total for r in personal_data._occurrences(docs, patterns).collect()}
+        assert got == {h: count[p] for h, p in zip(hashes, asked) if count[p]}
+
+
+def test_texts_without_digit_or_at_sign_have_no_personal_data(spark):
+    # Made-up texts.
+    texts = [None, "", "plain words", "caf\u00e9 \u0663\u0664\u0665", "a@b.org", "host 10.0.0.3"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    batch = pa.record_batch({"text": pa.array(texts)})
+    assert personal_data.telling_texts(batch) == [""] * 4 + texts[4:]
+    assert personal_data.telling_texts(batch.slice(3)) == ["", *texts[4:]]
+    patterns = personal_data.learn_patterns(docs)
+    assert {r.doc_id: r.text for r in personal_data.redact(docs, patterns).collect()} == dict(enumerate([*texts[:4], "<EMAIL>", "host <IP>"]))
+    assert {r.doc_id: r.spans for r in personal_data.find(docs, patterns).collect()} == dict(enumerate(["", "", "", "", "email:0:7", "ip:5:13"]))
+
+
 def test_repeated_queries_find_each_neighbour_once(spark):
     r = np.random.default_rng(4)
     x = r.normal(size=(100, 8))
