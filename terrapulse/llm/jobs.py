Source mix (op5_source_mix): read texts once

Symptom: choosing the documents of a mix took 203 CPU s per GB of text, nearly all in the JVM.
Evidence: three stages of 31, 42 and 32 task seconds on 0.51 GB each read every text and counted its words with a regular expression.
Fix: each document's word count and random number are computed once and stored without the text; the plan and the choice of documents both work on that small table. A mix that returns texts reads them once for the plan and once for the choice.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 347 -> 208 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 0.62 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1519 -> 632 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.21 -> 6.21 GB, longest task 16 -> 24 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 244 -> 189 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.19 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrapulse.llm import divergence, jaccard_join, personal_data, repeated_passages, secret_scan, source_mix, token_store, toxicity, trie_bpe, unigram_counts, vector_tree
+from terrapulse.llm.texts import store
 from terrapulse.sources.tables import read_table, run_dir
 
 WORD_BPE = "word_bpe_49k.json"
@@ -55,7 +56,8 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into a mix with weighted sources."""
     docs = read_table(spark, data_dir, "documents", ["doc_id", "source", "text"])
-    taken = source_mix.take(docs, source_mix.mix_plan(docs, **MIX))
+    sized = store(source_mix.measure(docs).drop("text"), "mix-sizes")
+    taken = source_mix.take(sized, source_mix.mix_plan(sized, **MIX, measured=True), measured=True)
     words = F.col("mix_size") * F.col("mix_copies")
     return taken.select("doc_id", F.col("mix_size").alias("size"), F.col("mix_source_size").alias("source_size"), F.col("mix_target").alias("target"), words.alias("taken"))
 

@@ -27,10 +27,22 @@ def _size() -> Column:
     return F.regexp_count(F.coalesce("text", F.lit("")), F.lit(WORD)).cast("long")
 
 
-def _place(size: Column, odds: Column) -> Column:
+def _draw() -> Column:
+    """Random between 0 and 1, the same for equal ids and texts."""
+    return (F.pmod(F.xxhash64(F.lit(SEED), "doc_id", "text"), F.lit(1 << 50)) + 0.5) / float(1 << 50)
+
+
+def measure(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``mix_size`` (words) and ``mix_draw`` (a random number).
+
+    Reading texts is most of the work. Stored without them, the result serves both ``mix_plan`` and ``take``.
+    """
+    return docs.withColumns({"mix_size": _size(), "mix_draw": _draw()})
+
+
+def _place(size: Column, draw: Column, odds: Column) -> Column:
     """Random odds over inclusion odds, squeezed into 0 to 1; longer documents are moderately preferred."""
-    u = (F.pmod(F.xxhash64(F.lit(SEED), "doc_id", "text"), F.lit(1 << 50)) + 0.5) / float(1 << 50)
-    quotient = u / (1 - u) / (odds * F.log2(size + 2.0))
+    quotient = draw / (1 - draw) / (odds * F.log2(size + 2.0))
     return quotient / (1 + quotient)
 
 
@@ -78,23 +90,26 @@ def _bounds(placed: DataFrame, targets: DataFrame) -> DataFrame:
     return need.join(found, "rank", "left").select("rank", F.coalesce("place", F.col("low") - 1e-12).alias("bound"))
 
 
-def mix_plan(docs: DataFrame, weights: list[float], share: float, most: float) -> DataFrame:
-    """One row for each source with all that ``take`` needs."""
-    sized = docs.select("source", _size().alias("size"))
-    targets = store(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, share, most), "mix-targets")
-    with_odds = docs.select("doc_id", "text", "source", _size().alias("size")).alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
-    placed = store(with_odds.where("odds > 0 and size > 0").select("rank", "size", _place(F.col("size"), F.col("odds")).alias("place")), "mix-places")
+def mix_plan(docs: DataFrame, weights: list[float], share: float, most: float, measured: bool = False) -> DataFrame:
+    """One row for each source with all that ``take`` needs. ``measured``: ``docs`` come from ``measure``."""
+    sized = docs if measured else store(measure(docs.select("doc_id", "source", "text")).drop("doc_id", "text"), "mix-sizes")
+    targets = store(source_targets(sized.groupBy("source").agg(F.sum("mix_size").alias("source_size")), weights, share, most), "mix-targets")
+    with_odds = sized.select("source", F.col("mix_size").alias("size"), "mix_draw").alias("d").join(targets.alias("t"), F.col("d.source").eqNullSafe(F.col("t.source")))
+    place = _place(F.col("size"), F.col("mix_draw"), F.col("odds"))
+    placed = store(with_odds.where("odds > 0 and size > 0").select("rank", "size", place.alias("place")), "mix-places")
     return store(targets.join(_bounds(placed, targets), "rank", "left"), "mix-plan")
 
 
-def take(docs: DataFrame, plan: DataFrame) -> DataFrame:
+def take(docs: DataFrame, plan: DataFrame, measured: bool = False) -> DataFrame:
     """``docs`` with ``mix_size`` (words), ``mix_source_size``, ``mix_target`` and ``mix_copies`` (times it is taken).
 
-    A document without words is taken once: it adds nothing to any sum.
+    A document without words is taken once: it adds nothing to any sum. ``measured``: ``docs`` come from ``measure``.
     """
     names = [f"mix_plan_{c}" for c in plan.columns]
-    size = F.col("mix_size")
-    joined = docs.withColumn("mix_size", _size()).join(plan.toDF(*names), F.col("source").eqNullSafe(F.col("mix_plan_source")))
-    chosen = (F.col("mix_plan_odds") > 0) & (_place(size, F.col("mix_plan_odds")) <= F.col("mix_plan_bound"))
+    own = [c for c in docs.columns if not measured or c not in ("mix_size", "mix_draw")]
+    sized, draw = (docs, F.col("mix_draw")) if measured else (docs.withColumn("mix_size", _size()), _draw())
+    joined = sized.join(plan.toDF(*names), F.col("source").eqNullSafe(F.col("mix_plan_source")))
+    size, odds = F.col("mix_size"), F.col("mix_plan_odds")
+    chosen = (odds > 0) & (_place(size, draw, odds) <= F.col("mix_plan_bound"))
     copies = F.when(size == 0, 1).otherwise(F.col("mix_plan_whole") + F.coalesce(chosen, F.lit(False)).cast("int"))
-    return joined.select(*docs.columns, "mix_size", F.col("mix_plan_source_size").alias("mix_source_size"), F.col("mix_plan_target").alias("mix_target"), copies.alias("mix_copies"))
+    return joined.select(*own, "mix_size", F.col("mix_plan_source_size").alias("mix_source_size"), F.col("mix_plan_target").alias("mix_target"), copies.alias("mix_copies"))

@@ -158,6 +158,18 @@ def test_mix_reaches_targets(docs, nothing):
     assert source_mix.take(nothing, source_mix.mix_plan(nothing, [1], 1.5, 2.0)).count() == 0
 
 
+def test_measured_texts_are_not_read_again(docs):
+    mix = ([3, 1, 2], 1.5, 2.0)
+    columns = ["doc_id", "source", "mix_size", "mix_target", "mix_copies"]
+    want = source_mix.take(docs, source_mix.mix_plan(docs, *mix)).select(columns)
+    sized = source_mix.measure(docs).drop("text").localCheckpoint()
+    got = source_mix.take(sized, source_mix.mix_plan(sized, *mix, measured=True), measured=True)
+    assert "mix_draw" not in got.columns
+    own = docs.withColumn("mix_draw", F.lit("own"))  # stays as it is
+    assert {r.mix_draw for r in source_mix.take(own, source_mix.mix_plan(own, *mix)).collect()} == {"own"}
+    assert sorted(map(str, got.select(columns).collect())) == sorted(map(str, want.collect()))
+
+
 def test_toxic_words_are_learnt_from_positives_alone(spark):
     # Invented insults mark the toxic texts.
     r = random.Random(5)
